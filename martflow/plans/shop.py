@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import conform, enrich, marts, reports
+from pyspark.sql import functions as F
+
+from martflow.operators import conform, conform_marts, enrich, marts, profiling, quality, reports
+from martflow.operators.enrich import ENRICHED_COLUMNS
+from martflow.plans import stages
+from martflow.plans.rules import BRONZE_RULES, SILVER_FOREIGN_KEYS
+from martflow.schemas import SERVING_SORT_KEYS
+from martflow.session import new_work_dir
+from martflow.sources import lake as lake_io
+from martflow.sources import serving
 from martflow.sources.raw import read_raw
 
 
@@ -98,3 +107,215 @@ def report_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def report_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_category_revenue(product_performance(spark, root))
+
+
+# --- data quality -------------------------------------------------------------
+
+RAW_DATASETS = ("customers", "products", "orders", "events")
+PROFILED = {
+    "shop_customers": "customers",
+    "shop_products": "products",
+    "shop_orders": "orders",
+    "shop_order_updates": "order_updates",
+    "shop_events": "events",
+}
+
+
+def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    return quality.union_reports(
+        raw(spark, root, ds).agg(
+            F.lit(ds).alias("dataset"),
+            F.count(F.lit(1)).alias("rows"),
+        ).withColumn("passed", F.col("rows") > 0)
+        for ds in RAW_DATASETS
+    )
+
+
+def _bronze_rule_report(spark, root, kinds) -> DataFrame:
+    tables = stages.bronze_tables(spark, root)
+    return quality.union_reports(
+        quality.evaluate_rules(tables[ds], [r for r in rules if r.rule in kinds])
+        for ds, rules in BRONZE_RULES.items()
+        if any(r.rule in kinds for r in rules)
+    )
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_rule_report(spark, root, {quality.NOT_NULL}).select(
+        "dataset", "column", F.col("violations").alias("nulls"), (F.col("violations") == 0).alias("passed")
+    )
+
+
+def check_positive(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze_rule_report(spark, root, {quality.POSITIVE}).select(
+        "dataset", "column", "violations", (F.col("violations") == 0).alias("passed")
+    )
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    parts = []
+    for fk in SILVER_FOREIGN_KEYS:
+        parts.append(
+            quality.evaluate_foreign_key(
+                raw(spark, root, fk.dataset), raw(spark, root, fk.parent_dataset), fk
+            ).select(
+                F.lit(f"{fk.dataset}.{fk.child_key}").alias("child_key"),
+                F.lit(f"{fk.parent_dataset}.{fk.parent_key}").alias("parent_key"),
+                "violations",
+                "missing_keys",
+                (F.col("violations") == 0).alias("passed"),
+            )
+        )
+    return quality.union_reports(parts)
+
+
+def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 45 rules of bronze, silver and gold over the raw tables, none stopping."""
+    bronze = stages.bronze_tables(spark, root)
+    silver = enriched(spark, root)
+    built = stages.gold_marts(silver)
+    parts = [
+        stages.bronze_report(bronze).withColumn("stage", F.lit("bronze")),
+        stages.silver_report(bronze, silver).withColumn("stage", F.lit("silver")),
+        stages.gold_report(silver, built).withColumn("stage", F.lit("gold")),
+    ]
+    return quality.with_passed(quality.union_reports(parts)).select(
+        "stage", "dataset", "rule", "column", "violations", "passed"
+    )
+
+
+def exists_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    tables = stages.bronze_tables(spark, root)
+    rules = [r for ds in BRONZE_RULES for r in BRONZE_RULES[ds]]
+    return quality.exists_violations(tables, rules)
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    return stages.quarantine_rows(stages.tagged_raw(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.union_reports(
+        profiling.column_profile(raw(spark, root, ds), name) for name, ds in PROFILED.items()
+    )
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.union_reports(
+        profiling.duplicate_keys(raw(spark, root, ds), name) for name, ds in PROFILED.items()
+    )
+
+
+def dedupe_raw_orders(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.dedupe_rows(raw(spark, root, "orders"))
+
+
+def status_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.status_value_profile(raw(spark, root, "orders"))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    silver = enriched(spark, root)
+    tables = {ds: raw(spark, root, ds) for ds in RAW_DATASETS}
+    tables["orders_enriched"] = silver
+    tables.update(stages.gold_marts(silver))
+    return quality.union_reports(
+        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+        for name, df in tables.items()
+    )
+
+
+def conform_mart_schema(spark: SparkSession, root: str) -> DataFrame:
+    built = stages.gold_marts(enriched(spark, root))
+    return quality.union_reports(
+        conform_marts.mart_rejections(df, name) for name, df in built.items()
+    )
+
+
+# --- layer jobs -----------------------------------------------------------------
+
+
+def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    return stages.load_bronze(spark, root, new_work_dir(spark, "lake")).report
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    bronze = {ds: raw(spark, root, ds) for ds in ("customers", "products", "orders")}
+    return stages.build_silver(spark, bronze, new_work_dir(spark, "lake")).report
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    serving.create_mart_tables(spark, serving.DEFAULT_DATABASE, new_work_dir(spark, "serving"))
+    return stages.build_gold(spark, enriched(spark, root), new_work_dir(spark, "lake")).report
+
+
+def raw_to_marts(spark: SparkSession, root: str) -> DataFrame:
+    return stages.raw_to_marts(
+        spark,
+        root,
+        new_work_dir(spark, "lake"),
+        serving.DEFAULT_DATABASE,
+        new_work_dir(spark, "serving"),
+    )
+
+
+def create_mart_tables(spark: SparkSession, root: str) -> DataFrame:
+    serving.create_mart_tables(spark, serving.DEFAULT_DATABASE, new_work_dir(spark, "serving"))
+    return serving.describe_mart_tables(spark, serving.DEFAULT_DATABASE)
+
+
+def publish_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the marts to gold, publish them from there and read the tables back."""
+    db = serving.DEFAULT_DATABASE
+    serving.create_mart_tables(spark, db, new_work_dir(spark, "serving"))
+    lake_root = new_work_dir(spark, "lake")
+    stages.write_gold(stages.gold_marts(enriched(spark, root)), lake_root)
+    stages.publish_marts(spark, stages.read_gold(spark, lake_root), db)
+    return stages.mart_money_totals({n: spark.table(f"{db}.{n}") for n in stages.MART_NAMES})
+
+
+def quarantine_then_marts(spark: SparkSession, root: str) -> DataFrame:
+    return stages.quarantine_then_marts(spark, root, new_work_dir(spark, "lake"))
+
+
+def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    return stages.rerun_after_stop(spark, root, new_work_dir(spark, "lake"))
+
+
+def upsert_order_updates(spark: SparkSession, root: str) -> DataFrame:
+    return stages.upsert_orders(spark, root, new_work_dir(spark, "lake"))
+
+
+def incremental_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return stages.incremental_silver_refresh(spark, root, new_work_dir(spark, "lake")).select(
+        *ENRICHED_COLUMNS
+    )
+
+
+def write_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
+    path = stages.Lake(new_work_dir(spark, "lake")).silver
+    lake_io.write_partitions(enriched(spark, root), path, ["order_date"])
+    return lake_io.read_partitioned(spark, path).select(*ENRICHED_COLUMNS)
+
+
+def read_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
+    path = stages.Lake(new_work_dir(spark, "lake")).silver
+    lake_io.write_partitions(enriched(spark, root), path, ["order_date"])
+    return lake_io.read_partitioned(spark, path)
+
+
+def write_clustered_marts(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators.layout import layout_report
+
+    base = new_work_dir(spark, "clustered")
+    built = stages.gold_marts(enriched(spark, root))
+    month = F.year("order_date") * 100 + F.month("order_date")
+    parts = []
+    for name, df in built.items():
+        path = f"{base}/{name}"
+        if name == "daily_sales":
+            lake_io.write_clustered(df, path, SERVING_SORT_KEYS[name], month, "order_month")
+        else:
+            lake_io.write_clustered(df, path, SERVING_SORT_KEYS[name])
+        parts.append(layout_report(spark, name, path, SERVING_SORT_KEYS[name], name == "daily_sales"))
+    return quality.union_reports(parts)
