@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from martflow.operators import conform, conform_marts, enrich, marts, profiling, quality, reports
+from martflow.operators import (
+    analytics,
+    conform,
+    conform_marts,
+    enrich,
+    graph,
+    marts,
+    profiling,
+    quality,
+    reports,
+)
+from martflow.operators import events as event_ops
 from martflow.operators.enrich import ENRICHED_COLUMNS
 from martflow.plans import stages
 from martflow.plans.rules import BRONZE_RULES, SILVER_FOREIGN_KEYS
@@ -319,3 +330,97 @@ def write_clustered_marts(spark: SparkSession, root: str) -> DataFrame:
             lake_io.write_clustered(df, path, SERVING_SORT_KEYS[name])
         parts.append(layout_report(spark, name, path, SERVING_SORT_KEYS[name], name == "daily_sales"))
     return quality.union_reports(parts)
+
+
+# --- sales analytics ------------------------------------------------------------
+
+
+
+def running_gmv_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.running_gmv_by_region(enriched(spark, root))
+
+
+def gmv_7day_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gmv_7day_moving_average(enriched(spark, root))
+
+
+def region_category_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.region_category_share(enriched(spark, root))
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_vs_returning_daily(enriched(spark, root))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_purchase_rate(customer_metrics(spark, root))
+
+
+def avg_days_between_orders(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.avg_days_between_orders(enriched(spark, root))
+
+
+def registration_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.registration_to_first_order(enriched(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cohort_retention(enriched(spark, root))
+
+
+def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rfm_segments(enriched(spark, root))
+
+
+def gmv_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gmv_anomaly_days(enriched(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_products_per_category(product_performance(spark, root))
+
+
+def top_customers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_customers_per_region(customer_segments(spark, root))
+
+
+def cancellation_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cancellation_rate_by_category(raw(spark, root, "orders"), raw(spark, root, "products"))
+
+
+def order_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_event_reconciliation(raw(spark, root, "orders"), raw(spark, root, "events"))
+
+
+def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    silver = enriched(spark, root)
+    built = stages.gold_marts(silver)
+    return analytics.mart_totals_reconciliation(
+        silver, built["daily_sales"], built["customer_segments"], built["product_performance"]
+    )
+
+
+# --- click events ---------------------------------------------------------------
+
+
+def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    return event_ops.event_funnel_daily(raw(spark, root, "events"))
+
+
+def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return event_ops.product_funnel(raw(spark, root, "events"))
+
+
+def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
+    return event_ops.sessionize_events(raw(spark, root, "events"))
+
+
+def session_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    return event_ops.session_summary_daily(sessionize_events(spark, root))
+
+
+def product_view_rank(spark: SparkSession, root: str) -> DataFrame:
+    edges, nodes = event_ops.view_transitions(raw(spark, root, "events"))
+    return graph.pagerank(nodes.withColumnRenamed("product_id", "id"), edges).withColumnRenamed(
+        "id", "product_id"
+    )
