@@ -131,7 +131,7 @@ def sessionize_events(events: DataFrame, gap_minutes: float = 30, chunk_minutes:
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "view").alias("views"),
-        F.bool_or(F.col("event_type") == "purchase").alias("purchased"),
+        F.bool_or(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"),
     ).drop("_session")
 
 
