@@ -424,3 +424,124 @@ def product_view_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(nodes.withColumnRenamed("product_id", "id"), edges).withColumnRenamed(
         "id", "product_id"
     )
+
+
+# --- generated tables -------------------------------------------------------------
+# Generated tables are sized like the given tables, so their work grows with them.
+
+
+def _rows(spark: SparkSession, root: str, dataset: str) -> int:
+    return raw(spark, root, dataset).count()
+
+
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources import generate
+
+    return generate.generate_customers(spark, _rows(spark, root, "customers"))
+
+
+def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources import generate
+
+    return generate.generate_products(spark, _rows(spark, root, "products"))
+
+
+def generate_orders(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources import generate
+
+    return generate.generate_orders(
+        spark,
+        generate_customers(spark, root),
+        generate_products(spark, root),
+        _rows(spark, root, "orders"),
+    )
+
+
+def expand_order_events(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources import generate
+
+    return generate.expand_order_events(raw(spark, root, "orders"))
+
+
+# --- approximate answers, samples and baskets -------------------------------------
+
+
+def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import approx
+
+    return approx.approx_daily_active_customers(raw(spark, root, "events"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import approx
+
+    return approx.approx_order_value_quantiles(enriched(spark, root))
+
+
+def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import approx
+
+    return approx.approx_top_viewed_products(raw(spark, root, "events"))
+
+
+def sample_orders_by_category(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import sampling
+
+    return sampling.sample_orders_by_category(enriched(spark, root))
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import baskets
+
+    return baskets.frequently_bought_together(enriched(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import baskets
+
+    return baskets.frequent_itemsets(enriched(spark, root))
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def stream_bronze_events(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources.raw import raw_path
+    from martflow.streaming import jobs
+
+    work = new_work_dir(spark, "stream-bronze")
+    return jobs.stream_bronze_events(spark, raw_path(root, "events"), f"{work}/bronze_events", f"{work}/checkpoint")
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources.raw import raw_path
+    from martflow.streaming import jobs
+
+    return jobs.stream_daily_sales(
+        spark,
+        raw_path(root, "orders"),
+        raw(spark, root, "customers"),
+        raw(spark, root, "products"),
+        new_work_dir(spark, "stream-daily-sales"),
+    )
+
+
+def stream_event_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources.raw import raw_path
+    from martflow.streaming import jobs
+
+    return jobs.stream_event_counts_hourly(spark, raw_path(root, "events"), new_work_dir(spark, "stream-hourly"))
+
+
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources.raw import raw_path
+    from martflow.streaming import jobs
+
+    return jobs.stream_sessions(spark, raw_path(root, "events"), new_work_dir(spark, "stream-sessions"))
+
+
+def stream_late_event_drop(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.sources.raw import raw_path
+    from martflow.streaming import jobs
+
+    return jobs.stream_late_event_drop(spark, raw_path(root, "events"), new_work_dir(spark, "stream-late"))
