@@ -545,3 +545,32 @@ def stream_late_event_drop(spark: SparkSession, root: str) -> DataFrame:
     from martflow.streaming import jobs
 
     return jobs.stream_late_event_drop(spark, raw_path(root, "events"), new_work_dir(spark, "stream-late"))
+
+
+# --- models ------------------------------------------------------------------------------
+
+
+def customer_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import models
+
+    return models.customer_kmeans_clusters(enriched(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import models
+
+    return models.purchase_propensity(raw(spark, root, "events"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import models
+
+    return models.product_recommendations(
+        enriched(spark, root), raw(spark, root, "events"), raw(spark, root, "products")
+    )
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import models
+
+    return models.category_demand_forecast(enriched(spark, root))
