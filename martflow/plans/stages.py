@@ -111,9 +111,8 @@ def load_bronze(
         return stopped
     counts = {}
     for name, df in tables.items():
-        observed, obs = lake_io.counted(df, name)
-        lake_io.write_overwrite(observed, lake.bronze(name))
-        counts[name] = obs.get["rows"]
+        lake_io.write_overwrite(df, lake.bronze(name))
+        counts[name] = lake_io.written_rows(spark, lake.bronze(name))
     log.info("bronze row counts: %s", counts)
     return StageResult("bronze", report, True, [], counts)
 
@@ -154,9 +153,8 @@ def build_silver(
     stopped = _finish("silver", report, failed, strict)
     if stopped:
         return stopped
-    observed, obs = lake_io.counted(silver, "orders_enriched")
-    lake_io.write_partitions(observed, lake.silver, ["order_date"], mode)
-    counts = {"orders_enriched": obs.get["rows"]}
+    lake_io.write_partitions(silver, lake.silver, ["order_date"], mode)
+    counts = {"orders_enriched": lake_io.written_rows(spark, lake.silver)}
     log.info("silver row count: %s", counts)
     return StageResult("silver", report, True, [], counts)
 
@@ -186,12 +184,11 @@ def write_gold(built: dict[str, DataFrame], lake_root: str) -> dict[str, int]:
     lake = Lake(lake_root)
     counts = {}
     for name, df in built.items():
-        observed, obs = lake_io.counted(df, name)
         if name == "daily_sales":
-            lake_io.write_partitions(observed, lake.gold(name), ["order_date"])
+            lake_io.write_partitions(df, lake.gold(name), ["order_date"])
         else:
-            lake_io.write_overwrite(observed, lake.gold(name))
-        counts[name] = obs.get["rows"]
+            lake_io.write_overwrite(df, lake.gold(name))
+        counts[name] = df.sparkSession.read.parquet(lake.gold(name)).count()
     return counts
 
 
@@ -442,7 +439,9 @@ def incremental_silver_refresh(
     Silver is first written from the stored orders. The delivery is merged
     into bronze orders, and orders_enriched is recomputed from the merged
     orders for the affected dates only; those partitions are replaced in
-    place (dynamic overwrite) and every other date is left untouched.
+    place (dynamic overwrite), an affected date left without rows is
+    overwritten empty, and every other date is left untouched. The list of
+    affected dates is bounded by the calendar.
     """
     from martflow.operators.merge import affected_order_dates, rows_on_dates
 
@@ -456,6 +455,10 @@ def incremental_silver_refresh(
     dates_path = f"{lake.root}/silver/_affected_dates"
     lake_io.write_overwrite(dates, dates_path)
     dates = spark.read.parquet(dates_path)
-    fresh = rows_on_dates(orders_enriched(merged, customers, products), dates)
+    fresh_path = f"{lake.root}/silver/_refreshed"
+    lake_io.write_overwrite(rows_on_dates(orders_enriched(merged, customers, products), dates), fresh_path)
+    fresh = spark.read.parquet(fresh_path)
     lake_io.write_partitions(fresh, lake.silver, ["order_date"])
+    emptied = dates.join(fresh.select("order_date").distinct(), dates["order_date"].eqNullSafe(fresh["order_date"]), "left_anti")
+    lake_io.empty_partitions(fresh, lake.silver, "order_date", [r[0] for r in emptied.collect()])
     return read_silver(spark, lake_root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DYNAMIC = "dynamic"
@@ -50,10 +50,9 @@ def read_partitioned(
     return df if where is None else df.where(where)
 
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """The same rows with a row counter that fills in when the write runs."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a written table; the scan reads no column data."""
+    return spark.read.parquet(path).count()
 
 
 def write_clustered(
@@ -80,3 +79,20 @@ def write_clustered(
     if partition_expr is not None:
         writer = writer.partitionBy(partition_name)
     writer.parquet(path)
+
+
+def partition_folder(path: str, column: str, value) -> str:
+    """Folder of one partition value, as Spark names it (NULL has its own name)."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return f"{path.rstrip('/')}/{column}={text}"
+
+
+def empty_partitions(df_schema_source: DataFrame, path: str, column: str, values) -> None:
+    """Overwrite the given partitions of a folder with no rows.
+
+    A dynamic overwrite replaces only partitions that receive rows, so a
+    partition that must end up empty is overwritten explicitly.
+    """
+    empty = df_schema_source.drop(column).limit(0)
+    for value in values:
+        empty.write.mode("overwrite").parquet(partition_folder(path, column, value))
