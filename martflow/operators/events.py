@@ -9,20 +9,23 @@ result equals a per-customer ordering, with no group larger than a chunk.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.parsing import parse_timestamp_text
 
-EPOCH = dt.datetime(1970, 1, 1)
 MICROS = 1_000_000
 
 
 def micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since 1970-01-01 of a wall-clock timestamp.
+
+    Built from the calendar fields, so no session time zone (or daylight
+    saving jump) enters the arithmetic.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    whole = (F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60) * MICROS
+    return (whole + (F.date_part(F.lit("SECOND"), c) * MICROS).cast("bigint")).cast("bigint")
 
 
 def timed_events(events: DataFrame) -> DataFrame:
@@ -98,26 +101,59 @@ def with_previous(
 def assign_sessions(
     events: DataFrame, gap_minutes: float = 30, chunk_minutes: int = 60
 ) -> DataFrame:
-    """Timed events with ``session_start``: the time of their session's first event."""
+    """Timed events with ``_session``: the time (in microseconds) of their session's start.
+
+    1. Per (customer, chunk) the last event time; each chunk gets the last
+       time of the customer's previous non-empty chunk.
+    2. Inside each (customer, chunk), in time order, an event starts a
+       session when the previous event (or, for the first, the previous
+       chunk's last) is more than ``gap`` earlier; a running ``last`` gives
+       the latest start so far.
+    3. Per chunk the latest start; a chunk with no start inherits the latest
+       start of earlier chunks.
+    The deduplicated events and the flagged events are checkpointed, so the
+    branches of steps 1 and 3 read them instead of recomputing them.
+    """
     gap = int(gap_minutes * 60 * MICROS)
     chunk_us = chunk_minutes * 60 * MICROS
-    ev = timed_events(events).withColumn("_t", micros("event_time"))
-    chunk = F.floor(F.col("_t") / chunk_us)
-    ev = with_previous(ev, "customer_id", ["_t", "event_id"], ["_t"], chunk)
-    ev = ev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev._t")) > gap), F.col("_t"))
-    ).drop("_prev")
-    in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t", "event_id").rowsBetween(
-        Window.unboundedPreceding, 0
+    base = (
+        timed_events(events)
+        .withColumn("_t", micros("event_time"))
+        .withColumn("_chunk", F.floor(F.col("_t") / chunk_us))
+        .checkpoint()
+    )
+    by_chunk = Window.partitionBy("customer_id").orderBy("_chunk")
+    last_times = (
+        base.groupBy("customer_id", "_chunk")
+        .agg(F.max("_t").alias("_last_t"))
+        .withColumn("_prev_chunk_t", F.lag("_last_t").over(by_chunk))
+        .drop("_last_t")
+    )
+    in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t", "event_id")
+    prev = F.coalesce(F.lag("_t").over(in_chunk), F.col("_prev_chunk_t"))
+    flagged = (
+        base.join(last_times, ["customer_id", "_chunk"])
+        .withColumn("_prev_t", prev)
+        .withColumn(
+            "_start",
+            F.when(F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > gap), F.col("_t")),
+        )
+        .withColumn(
+            "_local_start",
+            F.last("_start", ignorenulls=True).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .drop("_prev_t", "_prev_chunk_t")
+        .checkpoint()
     )
-    ev = ev.withColumn("_local_start", F.last("_start", ignorenulls=True).over(in_chunk))
-    chunks = ev.groupBy("customer_id", "_chunk").agg(F.max("_start").alias("_last_start"))
-    earlier = Window.partitionBy("customer_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier)).drop(
-        "_last_start"
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        flagged.groupBy("customer_id", "_chunk")
+        .agg(F.max("_start").alias("_last_start"))
+        .withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier))
+        .drop("_last_start")
     )
     return (
-        ev.join(chunks, ["customer_id", "_chunk"])
+        flagged.join(carried, ["customer_id", "_chunk"])
         .withColumn("_session", F.coalesce("_local_start", "_carried"))
         .drop("_local_start", "_carried", "_start")
     )

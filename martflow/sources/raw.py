@@ -21,9 +21,21 @@ RAW_FILES = {
 }
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A whole Parquet table read with a declared schema, columns by name."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, min_splits: int | None = None
+) -> DataFrame:
+    """A whole Parquet table read with a declared schema, columns by name.
+
+    A table stored in fewer splits than the cluster has cores (one small
+    file with one row group, say) is spread over ``min_splits`` tasks, so
+    parsing and the first shuffle do not run in a single task. A large table
+    already arrives in many splits and is left as it is.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    target = min_splits or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def raw_path(root: str, dataset: str) -> str:
