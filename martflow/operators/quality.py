@@ -2,9 +2,10 @@
 
 A rule is data: (dataset, rule, column). All rules of a table become one
 ``agg`` over a single scan, and the counts are turned into one report row per
-rule. Foreign keys pre-aggregate the child keys before the anti-join, so a key
-held by a large share of the rows crosses the shuffle once per task, not once
-per row. Only reports, one small row per rule, ever reach the driver.
+rule. Foreign keys count child rows per key around a left anti-join with the
+distinct parent keys; Catalyst may run the anti-join before the count, and a
+key held by a large share of the rows is then split across tasks by AQE's
+skew-join handling. Only reports, one small row per rule, reach the driver.
 """
 
 from __future__ import annotations

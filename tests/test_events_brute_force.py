@@ -122,7 +122,7 @@ def test_sample_is_reproducible_and_within_bounds(spark, sf001):
     enriched = shop.enriched(spark, sf001)
     a = sampling.sample_orders_by_category(enriched, 0.1, 7)
     b = sampling.sample_orders_by_category(enriched.repartition(3), 0.1, 7)
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     pop = enriched.select("category", "order_id").distinct().groupBy("category").count().collect()
     kept = {r["category"]: r["count"] for r in a.groupBy("category").count().collect()}
     for r in pop:
