@@ -201,14 +201,15 @@ def purchase_propensity(events: DataFrame, split: str = "2024-08-01") -> DataFra
 def product_recommendations(
     enriched: DataFrame, events: DataFrame, products: DataFrame, k: int = 10, depth: int = 50
 ) -> DataFrame:
-    """k unbought products per buying customer, by category affinity times popularity.
-
-    A customer's affinity to a category is their share of purchases (weight
-    1) and carts (weight 0.5) in it. Candidates are the ``depth`` most bought
-    products of each category the customer touched, so the candidate table stays
-    bounded by customers x categories x depth; bought products are removed
-    with an anti-join. A customer whose categories' top products are all
-    bought gets fewer than k rows.
+    """k unbought products per buying customer, by popularity lifted by category affinity.
+
+    score = (share of buyers who bought the product) x (0.5 + the customer's
+    share of purchases, weight 1, and carts, weight 0.5, in its category).
+    Candidates per customer are the ``k + depth`` most bought products
+    overall (a list of ids collected from the data, bounded by its length)
+    and the ``depth`` most bought of each category the customer touched, so
+    candidates grow linearly with customers. Bought products are removed
+    with an anti-join.
     """
     category = (
         products.where(F.col("category").isNotNull())
@@ -229,22 +230,44 @@ def product_recommendations(
         .groupBy("customer_id", "category")
         .agg(F.sum("_w").alias("_w"))
         .withColumn("_aff", F.col("_w") / F.sum("_w").over(Window.partitionBy("customer_id")))
+        .drop("_w")
     )
+    total_buyers = bought.select("customer_id").distinct().count() or 1
     popularity = (
         bought.join(catalogue, "product_id")
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_buyers"))
+        .agg((F.count(F.lit(1)) / F.lit(float(total_buyers))).alias("_pop"))
         .join(category, "product_id", "left")
     )
-    total_buyers = bought.select("customer_id").distinct().count() or 1
-    popularity = popularity.withColumn("_pop", F.col("_buyers") / F.lit(float(total_buyers)))
-    top_in_cat = top_k_per_group(
-        popularity.where(F.col("category").isNotNull()), ["category"], [F.desc("_pop"), F.asc("product_id")], depth
-    ).drop("rank")
-    by_affinity = affinity.join(top_in_cat, "category").select(
-        "customer_id", "product_id", (F.col("_aff") * F.col("_pop")).alias("score")
+    top_ids = [
+        r[0]
+        for r in popularity.orderBy(F.desc("_pop"), F.asc("product_id")).limit(k + depth).select("product_id").collect()
+    ]
+    customers = bought.select("customer_id").distinct()
+    overall = customers.select(
+        "customer_id", F.explode(F.array(*[F.lit(p) for p in top_ids]).cast("array<bigint>")).alias("product_id")
+    ) if top_ids else customers.select("customer_id", F.lit(None).cast("bigint").alias("product_id")).limit(0)
+    in_category = affinity.join(
+        top_k_per_group(
+            popularity.where(F.col("category").isNotNull()),
+            ["category"],
+            [F.desc("_pop"), F.asc("product_id")],
+            depth,
+        ).select("category", "product_id"),
+        "category",
+    ).select("customer_id", "product_id")
+    candidates = (
+        overall.unionByName(in_category)
+        .distinct()
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .join(popularity, "product_id")
+        .join(affinity, ["customer_id", "category"], "left")
+        .select(
+            "customer_id",
+            "product_id",
+            (F.col("_pop") * (F.lit(0.5) + F.coalesce("_aff", F.lit(0.0)))).alias("score"),
+        )
     )
-    candidates = by_affinity.join(bought, ["customer_id", "product_id"], "left_anti")
     return top_k_per_group(candidates, ["customer_id"], [F.desc("score"), F.asc("product_id")], k).select(
         "customer_id", F.col("rank").cast("int"), "product_id", F.col("score").cast("double")
     )
