@@ -255,7 +255,7 @@ def product_recommendations(
             depth,
         ).select("category", "product_id"),
         "category",
-    ).select("customer_id", "product_id")
+    ).select("customer_id", "product_id").join(customers, "customer_id", "left_semi")
     candidates = (
         overall.unionByName(in_category)
         .distinct()

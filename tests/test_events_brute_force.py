@@ -197,3 +197,25 @@ def test_expanded_events_follow_the_orders(spark, odd):
     views = ev[ev["event_type"] == "view"]
     assert (views["event_id"] % 3 == 1).all()
     assert views["event_time"].str.endswith("23:52:00").all()
+
+
+def test_recommendations_skip_bought_products_and_rank_by_score(spark, sf001):
+    enriched = shop.enriched(spark, sf001)
+    recs = models.product_recommendations(
+        enriched, shop.raw(spark, sf001, "events"), shop.raw(spark, sf001, "products")
+    ).toPandas()
+    bought = enriched.select("customer_id", "product_id").distinct().toPandas()
+    clash = recs.merge(bought, on=["customer_id", "product_id"])
+    assert clash.empty
+    assert not recs.duplicated(["customer_id", "product_id"]).any()
+    assert recs["rank"].between(1, 10).all()
+    for _, g in recs.sort_values(["customer_id", "rank"]).groupby("customer_id"):
+        assert list(g["rank"]) == list(range(1, len(g) + 1))
+        assert (g["score"].diff().dropna() <= 1e-12).all()
+    assert set(recs["customer_id"]) <= set(bought["customer_id"])
+
+
+def test_propensity_scores_are_probabilities_for_later_carts(spark, sf001):
+    got = models.purchase_propensity(shop.raw(spark, sf001, "events")).toPandas()
+    assert got["event_id"].is_unique
+    assert got["score"].between(0, 1).all()
