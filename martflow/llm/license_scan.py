@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-GRAM = 2
 
 #: (label, words). A phrase counts only where all its words stand consecutively.
 PHRASES = [
@@ -41,16 +40,18 @@ def template_positions(
     spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """One row per word pair of a template, and one that marks the end of a text."""
-    rows = [(None, 0, "", 0, True)]
+    rows = [(None, 0, "", None, 0, True)]
     for exact, templates in ((True, phrases), (False, notices)):
         for label, text in templates:
             words = text.split()
-            if len(words) < GRAM:
-                raise ValueError(f"template {text!r} needs at least {GRAM} words")
-            pairs = [" ".join(words[i : i + GRAM]) for i in range(len(words) - GRAM + 1)]
-            rows += [(label, i, pair, len(pairs), exact) for i, pair in enumerate(pairs)]
-    table = spark.createDataFrame(rows, "label string, at int, template_gram string, pairs int, exact boolean")
-    return table.withColumn("key", F.xxhash64("template_gram"))
+            if len(words) < 2:
+                raise ValueError(f"template {text!r} needs at least two words")
+            pairs = list(zip(words, words[1:], strict=False))
+            rows += [(label, i, *pair, len(pairs), exact) for i, pair in enumerate(pairs)]
+    table = spark.createDataFrame(
+        rows, "label string, at int, first string, second string, pairs int, exact boolean"
+    )
+    return table.withColumn("key", F.xxhash64("first", "second"))
 
 
 def scan_licenses(
@@ -73,20 +74,20 @@ def scan_licenses(
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER)
     words = F.array_remove(F.split(text, BREAKS), "")
-    # The last gram, one past the last word, is empty: its position is the number of words.
-    grams = lambda ws: F.transform(
-        F.sequence(F.lit(0), F.size(ws)), lambda i: F.array_join(F.slice(ws, i + 1, GRAM), " ")
+    # After the last word comes an empty one, so the place of the pair that
+    # starts there is the number of words.
+    ended = df.select(
+        F.col(id_col).alias("doc_id"),
+        F.xxhash64(text_col).alias("text_key"),
+        F.array_append(words, F.lit("")).alias("first"),
     )
+    pairs = ended.select(
+        "doc_id", "text_key",
+        F.posexplode(F.arrays_zip("first", F.slice("first", 2, F.size("first")).alias("second"))).alias("pos", "pair"),
+    ).select("doc_id", "text_key", "pos", F.xxhash64("pair.first", "pair.second").alias("key"), "pair")
     doc = ["doc_id", "text_key"]
-    found = (
-        df.select(
-            F.col(id_col).alias("doc_id"),
-            F.xxhash64(text_col).alias("text_key"),
-            F.posexplode(F.element_at(F.transform(F.array(words), grams), 1)).alias("pos", "gram"),
-        )
-        .withColumn("key", F.xxhash64("gram"))
-        .join(F.broadcast(template_positions(df.sparkSession, phrases, notices)), "key")
-        .where(F.col("gram") == F.col("template_gram"))
+    found = pairs.join(F.broadcast(template_positions(df.sparkSession, phrases, notices)), "key").where(
+        F.col("pair.first").eqNullSafe(F.col("first")) & F.col("pair.second").eqNullSafe(F.col("second"))
     )
     diagonals = found.groupBy(*doc, "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("start")).agg(
         F.collect_set("at").alias("hits")

@@ -64,14 +64,26 @@ def repeated_window_words(words: Column, size: int = WINDOW) -> Column:
         )
         return F.aggregate(bind(ordered, starts), empty, add, lambda acc: acc["n"])
 
-    def count(ws: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(1), F.size(ws) - (size - 1)), lambda i: F.xxhash64(F.slice(ws, i, size))
-        )
-        repeated = lambda hs: F.when(F.size(F.array_distinct(hs)) < F.size(hs), covered(hs)).otherwise(0)
-        return F.when(F.size(ws) > size, bind(windows, repeated)).otherwise(0)
+    def joined(hashes: Column, step: int) -> Column:
+        """Hashes of spans and of those ``step`` words on, joined to hashes of both."""
+
+        def pairs(hs: Column) -> Column:
+            shorter = F.greatest(F.size(hs) - step, F.lit(0))
+            both = F.slice(hs, 1, shorter), F.slice(hs, step + 1, shorter)
+            return F.zip_with(*both, lambda a, b: F.xxhash64(a, b))
 
-    return bind(words, count).cast("long")
+        return bind(hashes, pairs)
+
+    def count(hashes: Column) -> Column:
+        repeated = lambda hs: F.when(F.size(F.array_distinct(hs)) < F.size(hs), covered(hs)).otherwise(0)
+        step = 1
+        while 2 * step <= size:
+            hashes, step = joined(hashes, step), 2 * step
+        if step < size:
+            hashes = joined(hashes, size - step)
+        return bind(hashes, repeated)
+
+    return count(F.transform(words, lambda word: F.xxhash64(word))).cast("long")
 
 
 def measures(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
