@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.llm import license_scan, quality_rules
+from martflow.llm import language_id, license_scan, line_quality, quality_rules
+from martflow.llm.learning import held_out
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +24,19 @@ def rule_quality(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return license_scan.scan_licenses(table(spark, root, "documents"))
+
+
+def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    documents = table(spark, root, "documents")
+    found = language_id.identify(documents, language_id.learn_languages(documents))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learnt from three quarters of the labelled ones."""
+    documents = table(spark, root, "documents")
+    field = line_quality.learn_quality(documents, table(spark, root, "labels"))
+    return line_quality.score_quality(documents, field).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted"
+    )
