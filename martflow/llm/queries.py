@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.llm import language_id, license_scan, line_quality, quality_rules
+from martflow.llm import language_id, license_scan, line_quality, quality_rules, substring_dedup
 from martflow.llm.learning import held_out
 
 
@@ -40,3 +40,8 @@ def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return line_quality.score_quality(documents, field).select(
         "doc_id", held_out().alias("held_out"), "score", "predicted"
     )
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 35-word passages that the corpus repeats."""
+    return substring_dedup.remove_repeats(table(spark, root, "documents")).drop("kept_text")

@@ -35,7 +35,9 @@ class _Powers:
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = 1 << (n - 1).bit_length()
-            grow = lambda base: np.cumprod(np.concatenate(([1], np.full(size - 1, base, np.uint64))), dtype=np.uint64)
+            grow = lambda base: np.cumprod(
+                np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)))
+            )
             self.up, self.down = grow(_MULTIPLIER), grow(pow(_MULTIPLIER, -1, 1 << 64))
         return self.up[:n], self.down[:n]
 
