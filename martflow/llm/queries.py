@@ -6,9 +6,11 @@ parameters, over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.llm import language_id, license_scan, line_quality, quality_rules, substring_dedup
+from martflow.llm import language_id, license_scan, line_quality, packing, quality_rules, substring_dedup
 from martflow.llm.learning import held_out
 
 
@@ -16,6 +18,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def rule_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the rule table keeps, with the counts behind the verdict."""
     return quality_rules.apply_rules(table(spark, root, "documents"))
@@ -45,3 +52,8 @@ def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 35-word passages that the corpus repeats."""
     return substring_dedup.remove_repeats(table(spark, root, "documents")).drop("kept_text")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2,048."""
+    return packing.pack(table(spark, root, "documents"), tokenizer_path())
