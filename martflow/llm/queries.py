@@ -10,7 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.llm import language_id, license_scan, line_quality, packing, quality_rules, substring_dedup
+from martflow.llm import (
+    jaccard_join,
+    language_id,
+    license_scan,
+    line_quality,
+    packing,
+    quality_rules,
+    substring_dedup,
+)
 from martflow.llm.learning import held_out
 
 
@@ -57,3 +65,8 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 2,048."""
     return packing.pack(table(spark, root, "documents"), tokenizer_path())
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id that it is a near copy of."""
+    return jaccard_join.link_similar(table(spark, root, "documents"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
-import numpy as np
 import tiktoken
 
 #: How byte-level BPE splits a text before merging bytes.
@@ -31,6 +31,10 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(map(byte_of.get, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
 
 
+#: White space before a space or a line feed, where a text must be split by the pattern.
+_UNEVEN = re.compile(f"[{_WHITE}][ \n]")
+
+
 class Encoder(dict):
     """Little-endian 32-bit ids of texts; the ids of recent words are kept.
 
@@ -39,15 +43,21 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
-        self.encode = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
-        )._core_bpe.encode_ordinary
+        core = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})._core_bpe
+        self.encode, self.encode_word = core.encode_ordinary, core.encode_single_piece
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        ids = self[piece] = np.array(self.encode(piece), "<u4").tobytes()
+        # A space and letters are one word of the split pattern.
+        word = piece[:1] == " " and piece[1:].isalpha()
+        ids = self.encode_word(piece.encode()) if word else self.encode(piece)
+        ids = self[piece] = array("I", ids).tobytes()
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        if _UNEVEN.search(text):
+            pieces = _PIECES.findall(text)
+        else:
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in text else _PIECES.findall(text)
+        return b"".join(map(self.__getitem__, pieces))
