@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm import (
+    decontaminate,
     jaccard_join,
     language_id,
     license_scan,
@@ -70,3 +71,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id that it is a near copy of."""
     return jaccard_join.link_similar(table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or edited."""
+    return decontaminate.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
