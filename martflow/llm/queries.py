@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm import (
+    chat,
     decontaminate,
     jaccard_join,
     language_id,
@@ -19,8 +20,10 @@ from martflow.llm import (
     packing,
     quality_rules,
     substring_dedup,
+    warc,
 )
 from martflow.llm.learning import held_out
+from martflow.session import new_work_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +79,17 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or edited."""
     return decontaminate.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from WARC archives written to the shared folder."""
+    path = new_work_dir(spark, "warc")
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation as read back from its training sequence."""
+    return chat.read_chats(chat.format_chats(conversations, tokenizer_path()), tokenizer_path())
