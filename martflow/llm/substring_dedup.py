@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,25 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def packed(keyed: DataFrame) -> DataFrame:
+    """(doc_id, text, key) with compressed texts, which take half the room in a shuffle."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [text.as_py() for text in batch.column(1).cast(pa.binary())]
+            texts = pa.array([None if text is None else pack(text) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], ["doc_id", "packed", "key"])
+
+    return keyed.select("doc_id", "text", "key").mapInArrow(compress, "doc_id long, packed binary, key long")
+
+
+def unpacked(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = [text.as_py() for text in column]
+    return pa.array([None if text is None else unpack(text).decode() for text in texts], pa.string())
+
+
 def repeated(rows: DataFrame, key: str) -> DataFrame:
     """Rows whose key occurs at least twice; counted before the join, so a hot key stays spread."""
     counts = rows.groupBy(key).count().where("count > 1").select(key)
@@ -73,7 +93,7 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
 def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where windows start whose words also start elsewhere: ``key`` and ``spans`` of (start, size).
 
-    ``keyed`` has a 64-bit ``key`` per text and the ``text``; equal keys mean equal texts.
+    ``keyed`` has ``doc_id``, ``text`` and a 64-bit ``key``; equal keys mean equal texts.
     """
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +110,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
                     ["half", "content", "key", "start", "size", "overlaps"],
                 )
 
-    runs = keyed.mapInArrow(find_runs, "half long, content long, key long, start int, size int, overlaps boolean")
+    runs = keyed.select("key", "text").mapInArrow(find_runs, "half long, content long, key long, start int, size int, overlaps boolean")
     halves = (
         runs.groupBy("half")
         .agg(
@@ -109,7 +129,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, spans = batch.column(0).to_numpy(), batch.column(2)
-            for words in words_of(batch.column(1)):
+            for words in words_of(unpacked(batch.column(1))):
                 part = spans.slice(words.rows.start, len(words.rows))
                 span = part.flatten()
                 row = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
@@ -127,7 +147,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
                 )
 
     doubtful = candidates.where(~F.col("alike")).groupBy("key").agg(F.collect_list(span).alias("spans"))
-    windows = keyed.join(doubtful.hint("shuffle_hash"), "key").select("key", "text", "spans")
+    windows = packed(keyed).join(doubtful.hint("shuffle_hash"), "key").select("key", "packed", "spans")
     single = repeated(windows.mapInArrow(find_windows, "whole long, key long, start int"), "whole")
     return (
         candidates.where("alike")
@@ -152,14 +172,14 @@ def remove_repeats(df: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     source = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text")
     )
-    spans = repeated_spans(source.select("key", "text"), window)
+    spans = repeated_spans(source, window)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
                 counts, removed, digests, kept = [], [], [], []
-                for text, found in zip(part.column(1).to_pylist(), part.column(2), strict=True):
+                for text, found in zip(unpacked(part.column(1)).to_pylist(), part.column(2), strict=True):
                     words = (text or "").encode().split()
                     counts.append(len(words))
                     if found.is_valid:
@@ -182,7 +202,8 @@ def remove_repeats(df: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                 )
 
     return (
-        source.join(spans.hint("shuffle_hash"), "key", "left")
-        .select("doc_id", "text", "spans")
+        packed(source)
+        .join(spans.hint("shuffle_hash"), "key", "left")
+        .select("doc_id", "packed", "spans")
         .mapInArrow(clean, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     )
