@@ -25,7 +25,7 @@ WALKS = 2
 TABLES = 4
 STEPS = 4
 ITEMS = 20_000
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 @dataclass
@@ -99,6 +99,8 @@ class ItemIndex:
                     self.ids.append(items[row][0])
                     self.tokens.append(own)
         self.classes = []
+        #: For every table which leading bits its keys have; made where the index is used.
+        self.leading: list[list[np.ndarray]] = []
         for words_in_class, members in sorted(by_class.items()):
             size = SizeClass(words_in_class)
             bounds = np.cumsum([0, *(len(self.tokens[m]) for m in members)])
@@ -107,24 +109,30 @@ class ItemIndex:
             tables = []
             for keys in window_keys(np.concatenate([self.tokens[m] for m in members]), starts, size.window):
                 order = np.argsort(keys)
-                known = np.zeros(1 << _FILTER_BITS, bool)
-                known[keys >> np.uint64(64 - _FILTER_BITS)] = True
-                tables.append((keys[order], np.array(members)[nth[order]], (starts - bounds[nth])[order], known))
+                tables.append((keys[order], np.array(members)[nth[order]], (starts - bounds[nth])[order]))
             self.classes.append((size, tables))
 
+    def prepare(self) -> None:
+        for _, tables in self.classes[len(self.leading) :]:
+            self.leading.append([np.zeros(1 << _FILTER_BITS, bool) for _ in tables])
+            for seen, (keys, _, _) in zip(self.leading[-1], tables, strict=True):
+                seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
+
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, first word and edits of every item found in a text."""
+        self.prepare()
         for words in words_of(column):
             tokens = words.hashes(lower=True)
             text = np.repeat(np.arange(len(words.rows)), np.diff(words.bounds))
             guesses = [np.zeros((0, 3), np.int64)]
-            for size, tables in self.classes:
+            for (size, tables), leading in zip(self.classes, self.leading, strict=True):
                 place = np.arange(len(tokens)) - words.bounds[text]
                 fits = np.arange(len(tokens)) + size.window <= words.bounds[text + 1]
                 starts = np.flatnonzero(fits & (place % size.stride == 0))
                 if not len(starts):
                     continue
-                for keys, (known, item, offset, seen) in zip(window_keys(tokens, starts, size.window), tables, strict=True):
+                made = window_keys(tokens, starts, size.window)
+                for keys, seen, (known, item, offset) in zip(made, leading, tables, strict=True):
                     maybe = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
                     low, high = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
                     hits = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())
