@@ -172,7 +172,7 @@ def sessionize_events(events: DataFrame, gap_minutes: float = 30, chunk_minutes:
 
 
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
-    minutes = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / (60 * MICROS)
+    minutes = (micros("session_end") - micros("session_start")) / (60 * MICROS)
     return sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg(F.col("events").cast("double")).alias("avg_events"),

@@ -281,7 +281,9 @@ def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     serving.create_mart_tables(spark, db, new_work_dir(spark, "serving"))
     lake_root = new_work_dir(spark, "lake")
     stages.write_gold(stages.gold_marts(enriched(spark, root)), lake_root)
-    stages.publish_marts(spark, stages.read_gold(spark, lake_root), db)
+    rejected = stages.publish_marts(spark, stages.read_gold(spark, lake_root), db)
+    if rejected:
+        stages.log.error("marts not published: %s", rejected)
     return stages.mart_money_totals({n: spark.table(f"{db}.{n}") for n in stages.MART_NAMES})
 
 

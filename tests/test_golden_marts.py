@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martflow.sources.raw import read_raw
 from martflow.operators import enrich, marts
 from martflow.plans import stages
 from martflow.schemas import CUSTOMERS, ORDERS, PRODUCTS
@@ -186,3 +187,8 @@ def test_paid_filter_is_pushed_into_the_scan_and_no_python_runs(spark, sf0001):
     plan = shop.daily_sales(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(status,paid)" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_raw_tables_are_read_without_a_shuffle(spark, sf0001):
+    plan = read_raw(spark, sf0001, "orders")._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Repartition" not in plan
