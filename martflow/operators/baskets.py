@@ -1,11 +1,11 @@
 """Market-basket analysis: product pairs and frequent itemsets.
 
-Pairs come from baskets (one customer's products on one day). Pairs inside
-ordinary baskets are listed, since a basket of b products has b(b-1)/2 of
-them. A basket with more than ``max_basket`` products (a reseller buying
-much of the catalogue daily) is never expanded into pairs: for each
-candidate pair its customer is checked against per-product sets of days,
-which are bounded by the calendar. The answer is exact either way.
+Pairs come from baskets (one customer's products on one day). A basket of b
+products has b(b-1)/2 pairs, so the customers with the most pairs are set
+aside, one fewer than a pair needs to be reported: every reported pair then
+also occurs with another customer. Only the others' baskets are listed pair by
+pair; the customers set aside are looked up for the pairs found, by the days
+on which they bought each product.
 """
 
 from __future__ import annotations
@@ -27,58 +27,61 @@ def _pairs_in(baskets: DataFrame) -> DataFrame:
     )
 
 
-def frequently_bought_together(
-    enriched: DataFrame, min_customers: int = 5, max_basket: int = 64
-) -> DataFrame:
+def frequently_bought_together(enriched: DataFrame, min_customers: int = 5) -> DataFrame:
+    """Pairs of products that at least ``min_customers`` customers bought on one day."""
     dated = enriched.where(F.col("order_date").isNotNull())
-    baskets = dated.select("customer_id", "order_date", "product_id").distinct()
-    sizes = baskets.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_size"))
-    sized = baskets.join(sizes, ["customer_id", "order_date"])
-    small = sized.where(F.col("_size") <= max_basket).drop("_size")
-    big = sized.where(F.col("_size") > max_basket).drop("_size")
-
-    small_pairs = _pairs_in(small)
-    hot_days = big.groupBy("customer_id", "product_id").agg(F.collect_set("order_date").alias("_days"))
-    hot_customers = hot_days.select("customer_id").distinct().count()
-
-    pairs = small_pairs
-    if hot_customers:
-        if hot_customers >= min_customers:
-            candidates = _pairs_in(big).select("product_a", "product_b").unionByName(
-                small_pairs.select("product_a", "product_b")
-            ).distinct()
-        else:
-            need = max(1, min_customers - hot_customers)
-            candidates = (
-                small_pairs.groupBy("product_a", "product_b")
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= need)
-                .select("product_a", "product_b")
-            )
-        ha = hot_days.select("customer_id", F.col("product_id").alias("product_a"), F.col("_days").alias("_da"))
-        hb = hot_days.select("customer_id", F.col("product_id").alias("product_b"), F.col("_days").alias("_db"))
-        hot_pairs = (
-            candidates.join(ha, "product_a")
-            .join(hb, ["customer_id", "product_b"])
-            .where(F.arrays_overlap("_da", "_db"))
-            .select("product_a", "product_b", "customer_id")
-        )
-        pairs = small_pairs.unionByName(hot_pairs).distinct()
-
-    both = (
-        pairs.groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("customers_both"))
-        .where(F.col("customers_both") >= min_customers)
+    buyers = (
+        dated.groupBy("product_id")
+        .agg(F.count_distinct("customer_id").alias("customers_a"))
+        .where(F.col("customers_a") >= min_customers)
+        .checkpoint()
+    )
+    baskets = (
+        dated.select("customer_id", "order_date", "product_id")
+        .distinct()
+        .join(buyers.select("product_id"), "product_id")
+        .checkpoint()
+    )
+    largest = (
+        baskets.groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .groupBy("customer_id")
+        .agg(F.sum(F.col("_size") * (F.col("_size") - 1)).alias("_pairs"))
+        .orderBy(F.desc("_pairs"), "customer_id")
+        .limit(min_customers - 1)
+        .select("customer_id")
+        .checkpoint()
+    )
+    found = (
+        _pairs_in(baskets.join(largest, "customer_id", "left_anti"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("_others"))
+    )
+    days = (
+        baskets.join(largest, "customer_id", "left_semi")
+        .groupBy("product_id", "customer_id")
+        .agg(F.collect_set("order_date").alias("_days"))
+        .groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("customer_id", "_days"))).alias("_days"))
     )
-    buyers = dated.groupBy(F.col("product_id").alias("product_a")).agg(
-        F.count_distinct("customer_id").alias("customers_a")
+    of = lambda side: days.select(F.col("product_id").alias(f"product_{side}"), F.col("_days").alias(f"_{side}"))
+    same_day = F.filter(
+        F.map_keys("_a"), lambda c: F.coalesce(F.arrays_overlap(F.col("_a")[c], F.col("_b")[c]), F.lit(False))
     )
-    return both.join(buyers, "product_a").select(
-        "product_a",
-        "product_b",
-        "customers_both",
-        "customers_a",
-        (F.col("customers_both") / F.col("customers_a")).cast("double").alias("confidence"),
+    both = F.col("_others") + F.coalesce(F.when(F.col("_b").isNotNull(), F.size(same_day)), F.lit(0))
+    return (
+        found.join(of("a"), "product_a", "left")
+        .join(of("b"), "product_b", "left")
+        .select("product_a", "product_b", F.when(F.col("_a").isNull(), F.col("_others")).otherwise(both).alias("customers_both"))
+        .where(F.col("customers_both") >= min_customers)
+        .join(buyers.withColumnRenamed("product_id", "product_a"), "product_a")
+        .select(
+            "product_a",
+            "product_b",
+            "customers_both",
+            "customers_a",
+            (F.col("customers_both") / F.col("customers_a")).cast("double").alias("confidence"),
+        )
     )
 
 

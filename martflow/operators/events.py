@@ -2,9 +2,9 @@
 
 Sessions are cut where a customer is idle for more than a gap. Ordering a
 customer's whole history in one task would put a very active account in a
-single task, so events are ordered inside (customer, time chunk) groups and
-each chunk learns its predecessor from one summary row per chunk. The
-result equals a per-customer ordering, with no group larger than a chunk.
+single task, so events are summed up per customer and chunk of time, and only
+those rows are ordered. A chunk is no longer than the gap, so no session
+begins inside one and the result equals a per-customer ordering.
 """
 
 from __future__ import annotations
@@ -38,7 +38,12 @@ def timed_events(events: DataFrame) -> DataFrame:
 
 
 def event_funnel_daily(events: DataFrame) -> DataFrame:
-    ev = timed_events(events).withColumn("event_date", F.to_date("event_time"))
+    # Events delivered twice can't change a distinct count.
+    ev = (
+        events.where(F.col("customer_id").isNotNull())
+        .withColumn("event_date", F.to_date(parse_timestamp_text("event_time")))
+        .where(F.col("event_date").isNotNull())
+    )
 
     def who(kind):
         return F.count_distinct(F.when(F.col("event_type") == kind, F.col("customer_id")))
@@ -98,79 +103,69 @@ def with_previous(
     )
 
 
-def assign_sessions(
-    events: DataFrame, gap_minutes: float = 30, chunk_minutes: int = 60
-) -> DataFrame:
-    """Timed events with ``_session``: the time (in microseconds) of their session's start.
-
-    1. Per (customer, chunk) the last event time; each chunk gets the last
-       time of the customer's previous non-empty chunk.
-    2. Inside each (customer, chunk), in time order, an event starts a
-       session when the previous event (or, for the first, the previous
-       chunk's last) is more than ``gap`` earlier; a running ``last`` gives
-       the latest start so far.
-    3. Per chunk the latest start; a chunk with no start inherits the latest
-       start of earlier chunks.
-    The deduplicated events and the flagged events are checkpointed, so the
-    branches of steps 1 and 3 read them instead of recomputing them.
+def chunk_length(gap_minutes: float, chunk_minutes: float) -> int:
+    """Microseconds of a chunk: never over the gap, so its events all share one session."""
+    return max(1, int(min(gap_minutes, chunk_minutes) * 60 * MICROS))
+
+
+def numbered_sessions(chunks: DataFrame, gap_minutes: float) -> DataFrame:
+    """Add ``_session``, the start of its session, to rows (customer_id, _first, _last) per chunk.
+
+    A customer has at most one such row per chunk of the calendar, however
+    many events it stands for.
     """
     gap = int(gap_minutes * 60 * MICROS)
-    chunk_us = chunk_minutes * 60 * MICROS
-    base = (
+    in_order = Window.partitionBy("customer_id").orderBy("_first")
+    last = F.lag("_last").over(in_order)
+    begins = F.when(last.isNull() | (F.col("_first") - last > gap), F.col("_first"))
+    return chunks.withColumn("_begins", begins).withColumn(
+        "_session",
+        F.last("_begins", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+    ).drop("_begins")
+
+
+def chunked_events(events: DataFrame, gap_minutes: float, chunk_minutes: float) -> DataFrame:
+    """Timed events with their microseconds ``_t`` and their chunk's number ``_chunk``."""
+    return (
         timed_events(events)
         .withColumn("_t", micros("event_time"))
-        .withColumn("_chunk", F.floor(F.col("_t") / chunk_us))
-        .checkpoint()
+        .withColumn("_chunk", F.floor(F.col("_t") / chunk_length(gap_minutes, chunk_minutes)))
     )
-    by_chunk = Window.partitionBy("customer_id").orderBy("_chunk")
-    last_times = (
-        base.groupBy("customer_id", "_chunk")
-        .agg(F.max("_t").alias("_last_t"))
-        .withColumn("_prev_chunk_t", F.lag("_last_t").over(by_chunk))
-        .drop("_last_t")
-    )
-    in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_t", "event_id")
-    prev = F.coalesce(F.lag("_t").over(in_chunk), F.col("_prev_chunk_t"))
-    flagged = (
-        base.join(last_times, ["customer_id", "_chunk"])
-        .withColumn("_prev_t", prev)
-        .withColumn(
-            "_start",
-            F.when(F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > gap), F.col("_t")),
-        )
-        .withColumn(
-            "_local_start",
-            F.last("_start", ignorenulls=True).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+
+
+def sessionize_events(events: DataFrame, gap_minutes: float = 30, chunk_minutes: float = 30) -> DataFrame:
+    """One row per session: start, end, events, views and whether it bought.
+
+    Events are first summed up per customer and chunk of time, before they
+    cross the shuffle; sessions are then put together from those few rows.
+    """
+    chunks = (
+        chunked_events(events, gap_minutes, chunk_minutes)
+        .groupBy("customer_id", "_chunk")
+        .agg(
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+            F.min("event_time").alias("_start"),
+            F.max("event_time").alias("_end"),
+            F.count(F.lit(1)).alias("_events"),
+            F.count_if(F.col("event_type") == "view").alias("_views"),
+            F.bool_or(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("_purchased"),
         )
-        .drop("_prev_t", "_prev_chunk_t")
-        .checkpoint()
-    )
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        flagged.groupBy("customer_id", "_chunk")
-        .agg(F.max("_start").alias("_last_start"))
-        .withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier))
-        .drop("_last_start")
     )
     return (
-        flagged.join(carried, ["customer_id", "_chunk"])
-        .withColumn("_session", F.coalesce("_local_start", "_carried"))
-        .drop("_local_start", "_carried", "_start")
+        numbered_sessions(chunks, gap_minutes)
+        .groupBy("customer_id", "_session")
+        .agg(
+            F.min("_start").alias("session_start"),
+            F.max("_end").alias("session_end"),
+            F.sum("_events").alias("events"),
+            F.sum("_views").alias("views"),
+            F.bool_or("_purchased").alias("purchased"),
+        )
+        .drop("_session")
     )
 
 
-def sessionize_events(events: DataFrame, gap_minutes: float = 30, chunk_minutes: int = 60) -> DataFrame:
-    """One row per session: start, end, events, views and whether it bought."""
-    ev = assign_sessions(events, gap_minutes, chunk_minutes)
-    return ev.groupBy("customer_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "view").alias("views"),
-        F.bool_or(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"),
-    ).drop("_session")
-
-
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
     minutes = (micros("session_end") - micros("session_start")) / (60 * MICROS)
     return sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
@@ -181,14 +176,18 @@ def session_summary_daily(sessions: DataFrame) -> DataFrame:
     )
 
 
-def view_transitions(events: DataFrame, gap_minutes: float = 30, chunk_minutes: int = 60) -> DataFrame:
-    """Weighted edges (src, dst, weight) between consecutive different views of a session."""
-    chunk_us = chunk_minutes * 60 * MICROS
-    views = assign_sessions(events, gap_minutes, chunk_minutes).where(
-        (F.col("event_type") == "view") & F.col("product_id").isNotNull()
-    ).select("customer_id", "event_id", "_t", "_session", "product_id")
+def view_transitions(events: DataFrame, gap_minutes: float = 30, chunk_minutes: float = 30):
+    """Weighted edges (src, dst, weight) between consecutive different views of a session, and all viewed products."""
+    base = chunked_events(events, gap_minutes, chunk_minutes)
+    chunks = base.groupBy("customer_id", "_chunk").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    sessions = numbered_sessions(chunks, gap_minutes).select("customer_id", "_chunk", "_session")
+    views = (
+        base.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
+        .join(sessions, ["customer_id", "_chunk"])
+        .select("customer_id", "event_id", "_t", "_session", "product_id", F.col("_chunk").alias("_part"))
+    )
     views = with_previous(
-        views, "customer_id", ["_t", "event_id"], ["_session", "product_id"], F.floor(F.col("_t") / chunk_us)
+        views, "customer_id", ["_t", "event_id"], ["_session", "product_id"], F.col("_part")
     )
     return (
         views.where(

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.events import micros, timed_events
-from martflow.operators.ranking import top_k_per_group
+from martflow.operators.ranking import top_k_per_group, with_global_position
 
 DAY_US = 86400 * 1_000_000
+#: What a product in the customer's cart gains over its share of buyers.
+CART_LIFT = 0.001
 
 
 # --- customer clusters -------------------------------------------------------------
@@ -199,74 +201,51 @@ def purchase_propensity(events: DataFrame, split: str = "2024-08-01") -> DataFra
 
 
 def product_recommendations(
-    enriched: DataFrame, events: DataFrame, products: DataFrame, k: int = 10, depth: int = 50
+    enriched: DataFrame, events: DataFrame, products: DataFrame, k: int = 10, cart_lift: float = CART_LIFT
 ) -> DataFrame:
-    """k unbought products per buying customer, by popularity lifted by category affinity.
-
-    score = (share of buyers who bought the product) x (0.5 + the customer's
-    share of purchases, weight 1, and carts, weight 0.5, in its category).
-    Candidates per customer are the ``k + depth`` most bought products
-    overall (a list of ids collected from the data, bounded by its length)
-    and the ``depth`` most bought of each category the customer touched, so
-    candidates grow linearly with customers. Bought products are removed
-    with an anti-join.
+    """The k best products that each buying customer has not bought, out of the whole catalogue.
+
+    The score is the share of buyers who bought the product, plus ``cart_lift``
+    if the customer put it in the cart. Whoever bought b products finds k
+    others among the k + b most popular ones, so each customer is joined with
+    that many places of the popularity list; candidates grow linearly with
+    customers and purchases.
     """
-    category = (
-        products.where(F.col("category").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min("category").alias("category"))
-    )
-    catalogue = products.select("product_id").distinct()
-    bought = enriched.select("customer_id", "product_id").distinct()
-    carts = (
-        timed_events(events)
-        .where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
+    bought = (
+        enriched.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         .select("customer_id", "product_id")
         .distinct()
+        .checkpoint()
     )
-    signals = bought.withColumn("_w", F.lit(1.0)).unionByName(carts.withColumn("_w", F.lit(0.5)))
-    affinity = (
-        signals.join(category, "product_id")
-        .groupBy("customer_id", "category")
-        .agg(F.sum("_w").alias("_w"))
-        .withColumn("_aff", F.col("_w") / F.sum("_w").over(Window.partitionBy("customer_id")))
-        .drop("_w")
+    customers = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.lit(float(customers.count() or 1))
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_buyers"))
+    catalogue = (
+        products.where(F.col("product_id").isNotNull())
+        .select("product_id")
+        .distinct()
+        .join(buyers, "product_id", "left")
+        .select("product_id", (F.coalesce("_buyers", F.lit(0)) / total).alias("_share"))
     )
-    total_buyers = bought.select("customer_id").distinct().count() or 1
-    popularity = (
-        bought.join(catalogue, "product_id")
-        .groupBy("product_id")
-        .agg((F.count(F.lit(1)) / F.lit(float(total_buyers))).alias("_pop"))
-        .join(category, "product_id", "left")
+    places = with_global_position(catalogue, [F.desc("_share"), F.asc("product_id")], "_place").select(
+        "product_id", "_share", "_place"
     )
-    top_ids = [
-        r[0]
-        for r in popularity.orderBy(F.desc("_pop"), F.asc("product_id")).limit(k + depth).select("product_id").collect()
-    ]
-    customers = bought.select("customer_id").distinct()
-    overall = customers.select(
-        "customer_id", F.explode(F.array(*[F.lit(p) for p in top_ids]).cast("array<bigint>")).alias("product_id")
-    ) if top_ids else customers.select("customer_id", F.lit(None).cast("bigint").alias("product_id")).limit(0)
-    in_category = affinity.join(
-        top_k_per_group(
-            popularity.where(F.col("category").isNotNull()),
-            ["category"],
-            [F.desc("_pop"), F.asc("product_id")],
-            depth,
-        ).select("category", "product_id"),
-        "category",
-    ).select("customer_id", "product_id").join(customers, "customer_id", "left_semi")
-    candidates = (
-        overall.unionByName(in_category)
+    popular = customers.select(
+        "customer_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") + k - 1)).alias("_place")
+    ).join(places, "_place")
+    carted = (
+        events.where((F.col("event_type") == "add_to_cart") & F.col("product_id").isNotNull())
+        .select("customer_id", "product_id")
         .distinct()
+        .join(customers, "customer_id", "left_semi")
+        .join(places, "product_id")
+    )
+    candidates = (
+        popular.select("customer_id", "product_id", F.col("_share").alias("score"))
+        .unionByName(carted.select("customer_id", "product_id", (F.col("_share") + cart_lift).alias("score")))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
-        .join(popularity, "product_id")
-        .join(affinity, ["customer_id", "category"], "left")
-        .select(
-            "customer_id",
-            "product_id",
-            (F.col("_pop") * (F.lit(0.5) + F.coalesce("_aff", F.lit(0.0)))).alias("score"),
-        )
     )
     return top_k_per_group(candidates, ["customer_id"], [F.desc("score"), F.asc("product_id")], k).select(
         "customer_id", F.col("rank").cast("int"), "product_id", F.col("score").cast("double")

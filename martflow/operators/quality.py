@@ -122,51 +122,9 @@ def failed_rules(report: DataFrame) -> list[str]:
     ]
 
 
-def exists_probe(df: DataFrame, predicate: Column | None = None) -> DataFrame:
-    """At most one row matching the predicate; scans stop at the first match."""
-    return (df if predicate is None else df.where(predicate)).limit(1)
-
-
-def rule_predicate(rule: Rule) -> Column | None:
-    """Row predicate breaking a row-level rule (None for not_empty)."""
-    if rule.rule == NOT_NULL:
-        return F.col(rule.column).isNull()
-    if rule.rule == POSITIVE:
-        return F.col(rule.column) <= 0
-    return None
-
-
 def exists_violations(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """has_violation per rule, each decided by a limit-1 probe.
-
-    Every probe is a ``where(...).limit(1)``: tasks stop reading at the first
-    breaking row. The probes of all rules run as branches of one union.
-    """
-    probes = []
-    for r in rules:
-        hit = exists_probe(tables[r.dataset], rule_predicate(r)).select(
-            F.lit(r.dataset).alias("dataset"),
-            F.lit(r.rule).alias("rule"),
-            F.lit(r.column).cast("string").alias("column"),
-        )
-        probes.append(hit)
-    found = union_reports(probes).withColumn("_found", F.lit(True))
-    spark = next(iter(tables.values())).sparkSession
-    listed = spark.createDataFrame(
-        [(r.dataset, r.rule, r.column) for r in rules],
-        "dataset string, rule string, column string",
-    )
-    found_flag = F.coalesce(F.col("_found"), F.lit(False))
-    on = (
-        (listed["dataset"] == found["dataset"])
-        & (listed["rule"] == found["rule"])
-        & listed["column"].eqNullSafe(found["column"])
-    )
-    return listed.join(found, on, "left").select(
-        listed["dataset"],
-        listed["rule"],
-        listed["column"],
-        F.when(listed["rule"] == NOT_EMPTY, ~found_flag)
-        .otherwise(found_flag)
-        .alias("has_violation"),
-    )
+    """has_violation per rule, from one aggregate per table."""
+    parts = []
+    for name in dict.fromkeys(r.dataset for r in rules):
+        parts.append(evaluate_rules(tables[name], [r for r in rules if r.dataset == name]))
+    return union_reports(parts).select("dataset", "rule", "column", (F.col("violations") > 0).alias("has_violation"))

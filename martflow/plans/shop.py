@@ -44,6 +44,13 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The silver fact written once and read back, for jobs that use it several times."""
+    path = new_work_dir(spark, "silver")
+    enriched(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- scans, filters and casts -------------------------------------------------
 
 
@@ -183,7 +190,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
     """All 45 rules of bronze, silver and gold over the raw tables, none stopping."""
     bronze = stages.bronze_tables(spark, root)
-    silver = enriched(spark, root)
+    silver = stored_silver(spark, root)
     built = stages.gold_marts(silver)
     parts = [
         stages.bronze_report(bronze).withColumn("stage", F.lit("bronze")),
@@ -226,7 +233,7 @@ def status_value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    silver = enriched(spark, root)
+    silver = stored_silver(spark, root)
     tables = {ds: raw(spark, root, ds) for ds in RAW_DATASETS}
     tables["orders_enriched"] = silver
     tables.update(stages.gold_marts(silver))
@@ -237,7 +244,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_mart_schema(spark: SparkSession, root: str) -> DataFrame:
-    built = stages.gold_marts(enriched(spark, root))
+    built = stages.gold_marts(stored_silver(spark, root))
     return quality.union_reports(
         conform_marts.mart_rejections(df, name) for name, df in built.items()
     )
@@ -395,7 +402,7 @@ def order_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    silver = enriched(spark, root)
+    silver = stored_silver(spark, root)
     built = stages.gold_marts(silver)
     return analytics.mart_totals_reconciliation(
         silver, built["daily_sales"], built["customer_segments"], built["product_performance"]

@@ -88,11 +88,11 @@ def _brute_pairs(enriched_pdf, min_customers):
     }
 
 
-@pytest.mark.parametrize("max_basket", [64, 3])
-def test_bought_together_equals_brute_force(spark, odd, max_basket):
+@pytest.mark.parametrize("min_customers", [1, 2, 4])
+def test_bought_together_equals_brute_force(spark, odd, min_customers):
     enriched = shop.enriched(spark, odd)
-    expected = _brute_pairs(enriched.toPandas(), 2)
-    got = baskets.frequently_bought_together(enriched, min_customers=2, max_basket=max_basket).collect()
+    expected = _brute_pairs(enriched.toPandas(), min_customers)
+    got = baskets.frequently_bought_together(enriched, min_customers=min_customers).collect()
     got_map = {(r["product_a"], r["product_b"]): (r["customers_both"], r["customers_a"]) for r in got}
     assert got_map == expected
     for r in got:
@@ -212,7 +212,10 @@ def test_recommendations_skip_bought_products_and_rank_by_score(spark, sf001):
     for _, g in recs.sort_values(["customer_id", "rank"]).groupby("customer_id"):
         assert list(g["rank"]) == list(range(1, len(g) + 1))
         assert (g["score"].diff().dropna() <= 1e-12).all()
-    assert set(recs["customer_id"]) <= set(bought["customer_id"])
+    # Everyone gets ten, or all that is left of the catalogue.
+    listed = {r[0] for r in shop.raw(spark, sf001, "products").select("product_id").collect()}
+    left = len(listed) - bought[bought["product_id"].isin(listed)].groupby("customer_id").size()
+    assert recs.groupby("customer_id").size().to_dict() == left.clip(upper=10)[left > 0].to_dict()
 
 
 def test_propensity_scores_are_probabilities_for_later_carts(spark, sf001):
