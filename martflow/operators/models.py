@@ -37,7 +37,7 @@ def _nearest(features: list[str], centres: list[tuple[int, list[float]]]) -> tup
     return cluster, best_d
 
 
-def customer_kmeans_clusters(enriched: DataFrame, k: int = 5, seed: int = 7, max_refine: int = 30) -> DataFrame:
+def customer_kmeans_clusters(enriched: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k clusters of customers by ln(1 + orders) and ln(1 + spend), standardised.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd steps
@@ -70,7 +70,7 @@ def customer_kmeans_clusters(enriched: DataFrame, k: int = 5, seed: int = 7, max
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-8).fit(vec)
     centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
     assigned = None
-    for _ in range(max_refine):
+    while True:
         cluster, dist = _nearest(["x", "y"], centres)
         current = feats.select("customer_id", "x", "y", cluster.alias("cluster"))
         if assigned is not None:

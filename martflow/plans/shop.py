@@ -26,7 +26,7 @@ from martflow.operators import events as event_ops
 from martflow.operators.enrich import ENRICHED_COLUMNS
 from martflow.plans import stages
 from martflow.plans.rules import BRONZE_RULES, SILVER_FOREIGN_KEYS
-from martflow.schemas import SERVING_SORT_KEYS
+from martflow.schemas import SERVING_SORT_KEYS, SILVER
 from martflow.session import new_work_dir
 from martflow.sources import lake as lake_io
 from martflow.sources import serving
@@ -315,13 +315,13 @@ def incremental_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
 def write_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
     path = stages.Lake(new_work_dir(spark, "lake")).silver
     lake_io.write_partitions(enriched(spark, root), path, ["order_date"])
-    return lake_io.read_partitioned(spark, path).select(*ENRICHED_COLUMNS)
+    return lake_io.read_partitioned(spark, path, schema=SILVER).select(*ENRICHED_COLUMNS)
 
 
 def read_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
     path = stages.Lake(new_work_dir(spark, "lake")).silver
     lake_io.write_partitions(enriched(spark, root), path, ["order_date"])
-    return lake_io.read_partitioned(spark, path)
+    return lake_io.read_partitioned(spark, path, schema=SILVER)
 
 
 def write_clustered_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from martflow.operators.quality import (
     with_passed,
 )
 from martflow.plans.rules import BRONZE_RULES, GOLD_RULES, SILVER_FOREIGN_KEYS, SILVER_RULES
-from martflow.schemas import MART_MONEY, RAW_SCHEMAS
+from martflow.schemas import MART_MONEY, RAW_SCHEMAS, SILVER
 from martflow.sources import lake as lake_io
 from martflow.sources import serving
 from martflow.sources.raw import read_raw, read_table
@@ -160,7 +160,7 @@ def build_silver(
 
 
 def read_silver(spark: SparkSession, lake_root: str) -> DataFrame:
-    return lake_io.read_partitioned(spark, Lake(lake_root).silver)
+    return lake_io.read_partitioned(spark, Lake(lake_root).silver, schema=SILVER)
 
 
 # --- gold ---------------------------------------------------------------------
@@ -435,14 +435,20 @@ def upsert_orders(
 def incremental_silver_refresh(
     spark: SparkSession, raw_root: str, lake_root: str
 ) -> DataFrame:
-    """Rebuild silver only for the order dates a delivery touches.
-
-    Silver is first written from the stored orders. The delivery is merged
-    into bronze orders, and orders_enriched is recomputed from the merged
-    orders for the affected dates only; those partitions are replaced in
-    place (dynamic overwrite), an affected date left without rows is
-    overwritten empty, and every other date is left untouched. The list of
-    affected dates is bounded by the calendar.
+    """Write silver from the stored orders, then apply the order delivery to it."""
+    tables = (read_raw(spark, raw_root, name) for name in ("orders", "customers", "products"))
+    lake_io.write_partitions(orders_enriched(*tables), Lake(lake_root).silver, ["order_date"])
+    return apply_delivery(spark, raw_root, lake_root)
+
+
+def apply_delivery(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+    """Rebuild existing silver only for the order dates that the delivery touches.
+
+    The delivery is merged into bronze orders, and orders_enriched is
+    recomputed from the merged orders for the affected dates only; those
+    partitions are replaced in place (dynamic overwrite), an affected date left
+    without rows is overwritten empty, and the files of every other date stay.
+    The list of affected dates is bounded by the calendar.
     """
     from martflow.operators.merge import affected_order_dates, rows_on_dates
 
@@ -450,7 +456,6 @@ def incremental_silver_refresh(
     orders = read_raw(spark, raw_root, "orders")
     customers = read_raw(spark, raw_root, "customers")
     products = read_raw(spark, raw_root, "products")
-    lake_io.write_partitions(orders_enriched(orders, customers, products), lake.silver, ["order_date"])
     merged = upsert_orders(spark, raw_root, lake_root)
     dates = affected_order_dates(orders, read_raw(spark, raw_root, "order_updates"))
     dates_path = f"{lake.root}/silver/_affected_dates"

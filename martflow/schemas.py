@@ -54,6 +54,13 @@ RAW_SCHEMAS = {
 
 MONEY = T.DecimalType(18, 2)
 
+#: The silver table orders_enriched as it is stored.
+SILVER = (
+    "order_id bigint, customer_id bigint, product_id bigint, quantity int, total_amount decimal(18,2), "
+    "status string, customer_name string, region string, registration_date date, product_name string, "
+    "category string, base_price decimal(18,2), order_date date"
+)
+
 # Serving tables: name -> ordered (column, SQL type) pairs.
 SERVING_LAYOUTS: dict[str, list[tuple[str, str]]] = {
     "daily_sales": [

@@ -39,14 +39,18 @@ def write_partitions(
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, where: F.Column | None = None
+    spark: SparkSession, path: str, where: F.Column | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Read a partitioned folder; partition columns come last, typed from the names.
+    """Read a partitioned folder; partition columns come last.
+
+    Without a ``schema`` partition columns are typed from the folder names,
+    which takes at least one partition whose value is not NULL.
 
     A filter on a partition column given here is applied before any file is
     opened: only the matching partition folders are listed and read.
     """
-    df = spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    df = (reader.schema(schema) if schema else reader).parquet(path)
     return df if where is None else df.where(where)
 
 

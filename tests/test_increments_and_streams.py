@@ -1,5 +1,7 @@
 """Later deliveries, reruns and streams obey their laws on the odd tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from martflow.operators.enrich import ENRICHED_COLUMNS
 from martflow.operators.events import sessionize_events
 from martflow.plans import shop, stages
 from martflow.session import new_work_dir
+from martflow.sources import lake as lake_io
 from martflow.sources.raw import raw_path
 from martflow.streaming import jobs
 
@@ -44,6 +47,33 @@ def test_incremental_refresh_equals_rebuild_on_affected_dates(spark, odd):
     assert got == _rows(expected)
 
 
+def test_a_delivery_leaves_files_of_other_dates_alone(spark, odd):
+    from martflow.operators.merge import affected_order_dates
+
+    lake = new_work_dir(spark, "test-delivery")
+    tables = (shop.raw(spark, odd, name) for name in ("orders", "customers", "products"))
+    silver = stages.Lake(lake).silver
+    lake_io.write_partitions(stages.orders_enriched(*tables), silver, ["order_date"])
+    before = {p: p.stat().st_mtime_ns for p in Path(silver).rglob("*.parquet")}
+    stages.apply_delivery(spark, odd, lake)
+    dates = affected_order_dates(shop.raw(spark, odd, "orders"), shop.raw(spark, odd, "order_updates")).collect()
+    touched = {Path(lake_io.partition_folder(silver, "order_date", r[0])) for r in dates}
+    others = {p: t for p, t in before.items() if p.parent not in touched}
+    assert others
+    assert all(p.exists() and p.stat().st_mtime_ns == t for p, t in others.items())
+
+
+@pytest.mark.parametrize("rows", ["order_date is null", "false"])
+def test_silver_without_dates_keeps_its_types(spark, odd, rows):
+    silver = shop.enriched(spark, odd)
+    lake = new_work_dir(spark, "test-undated")
+    lake_io.write_partitions(silver.where(rows), stages.Lake(lake).silver, ["order_date"])
+    back = stages.read_silver(spark, lake)
+    assert dict(back.dtypes) == dict(silver.dtypes)
+    assert back.columns[-1] == "order_date"
+    assert back.count() == silver.where(rows).count()
+
+
 def test_rerun_after_stop_matches_one_clean_run(spark, sf0001):
     clean = _rows(stages.quarantine_then_marts(spark, sf0001, new_work_dir(spark, "test-clean")))
     drill = _rows(stages.rerun_after_stop(spark, sf0001, new_work_dir(spark, "test-drill")))
