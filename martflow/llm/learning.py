@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts in which the ids of one label are ranked before they are ranked together.
+PARTS = 64
+
 
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the quarter of the ids that no classifier learns from."""
@@ -19,15 +22,15 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int) -> list
     ranked by their hash before any text is read, so only the sample's texts
     reach the driver.
     """
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     chosen = (
         labels.where(F.col("id").isNotNull() & F.col("label").isNotNull() & ~held_out("id"))
         .groupBy("id")
         .agg(F.min("label").alias("label"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_label)
-        .drop("rank")
     )
+    # First within parts of a label, so that no task ranks all ids of a common one.
+    for part in (F.pmod(F.xxhash64("id"), F.lit(PARTS)), F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy("label", part).orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_label).drop("rank")
     rows = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     return [(row.text or "", row.label) for row in sorted(rows.collect(), key=lambda row: row.id)]
 
