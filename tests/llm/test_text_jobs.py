@@ -12,12 +12,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martflow.llm import (
     chat,
     decontaminate,
+    graph,
     jaccard_join,
     language_id,
     license_scan,
@@ -94,6 +97,25 @@ def test_similar_texts_are_linked_exactly(docs, texts, group):
     assert counted(jaccard_join.link_similar(docs, group=group), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_copies_in_partitions_of_their_own_link_nothing_else(spark):
+    rnd = random.Random(8)
+    shared, one, other = (" ".join(f"w{rnd.randrange(10**6)}" for _ in range(100)) for _ in range(3))
+    rows = [(1, f"{shared} {one}"), (2, f"{shared} {other}"), (3, f"{shared} {one}"), (4, f"{shared} {other}")]
+    apart = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    assert apart.groupBy(F.spark_partition_id()).count().count() == 4
+    assert counted(jaccard_join.link_similar(apart), "doc_id", "component_id") == collections.Counter([(1, 1), (2, 2), (3, 1), (4, 2)])
+
+
+def test_components_hold_when_edges_change_between_evaluations(spark):
+    def star(batches):
+        for _ in batches:
+            centre = int.from_bytes(os.urandom(4)) % 50
+            yield pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array([centre] * 50)], ["a", "b"])
+
+    edges = spark.range(1).coalesce(1).mapInArrow(star, "a long, b long")
+    assert counted(graph.components(edges), "node", "root") == collections.Counter((n, 0) for n in range(50))
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
     tokenizer.encode_special_tokens = True
