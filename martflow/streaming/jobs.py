@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -50,6 +51,13 @@ def _has_data(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def on_days(stored: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """Rows of the given ``_day`` partitions; folders of other days are not read."""
+    known = [day for day in days if day is not None]
+    wanted = F.col("_day").isin(known) if known else F.lit(False)
+    return stored.where(wanted | F.col("_day").isNull() if None in days else wanted)
+
+
 # --- bronze events --------------------------------------------------------------
 
 
@@ -95,9 +103,10 @@ def daily_sales_batch(
             BATCH, F.lit(batch_id).cast("bigint")
         )
         lake_io.write_partitions(stored, store_path, ["_day", BATCH])
-        days = stored.select(F.col("_day").alias("order_date")).distinct()
-        days = spark.createDataFrame(days.collect(), "order_date date")
-        history = spark.read.parquet(store_path).where(F.col(BATCH) <= batch_id).drop("_day", BATCH)
+        found = stored.select("_day").distinct().collect()
+        days = spark.createDataFrame(found, "order_date date")
+        history = spark.read.parquet(store_path).where(F.col(BATCH) <= batch_id)
+        history = on_days(history, [row[0] for row in found]).drop("_day", BATCH)
         silver = rows_on_dates(orders_enriched(history, customers, products), days)
         lake_io.write_partitions(marts.daily_sales(silver), mart_path, ["order_date"])
 
@@ -133,22 +142,24 @@ def hourly_counts_batch(store_path: str, counts_path: str) -> Callable[[DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Taken off the wall-clock time itself, so no time zone moves an event to another hour.
+        second = F.date_part(F.lit("SECOND"), F.col("event_time"))
+        into_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("event_time"), second)
         ev = (
             conform.parse_event_time(batch)
             .where(F.col("event_type").isNotNull() & F.col("event_time").isNotNull())
             .select(
                 "event_id",
                 "event_type",
-                F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
+                (F.col("event_time") - into_hour).alias("window_start"),
             )
             .withColumn("_day", F.to_date("window_start"))
             .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         )
         lake_io.write_partitions(ev, store_path, ["_day", BATCH])
-        days = spark.createDataFrame(ev.select("_day").distinct().collect(), "_day date")
+        days = [row[0] for row in ev.select("_day").distinct().collect()]
         history = spark.read.parquet(store_path).where(F.col(BATCH) <= batch_id)
-        touched = history.join(F.broadcast(days), "_day", "left_semi")
-        counts = touched.groupBy("_day", "window_start", "event_type").agg(
+        counts = on_days(history, days).groupBy("_day", "window_start", "event_type").agg(
             F.count_distinct("event_id").alias("events")
         )
         lake_io.write_partitions(counts, counts_path, ["_day"])

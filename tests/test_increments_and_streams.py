@@ -1,5 +1,6 @@
 """Later deliveries, reruns and streams obey their laws on the odd tables."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -105,3 +106,20 @@ def test_streamed_hourly_counts_equal_a_batch_count(spark, odd):
 
 def test_streamed_sessions_equal_batch_sessions(spark, odd):
     assert _rows(shop.stream_sessions(spark, odd)) == _rows(sessionize_events(shop.raw(spark, odd, "events")))
+
+
+def test_streamed_hours_ignore_the_session_time_zone(spark, tmp_path):
+    from martflow.schemas import EVENTS
+
+    # 02:30 does not exist on this day in Los Angeles. The second file arrives after a restart.
+    source, work = tmp_path / "events", new_work_dir(spark, "test-zone")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for event_id, time in ((1, "2024-03-10 02:30:00"), (2, "2024-03-10 02:59:59.250"), (3, "2024-03-11 00:00:00")):
+            row = {"event_id": event_id, "customer_id": 1, "event_time": time, "event_type": "view", "product_id": 5}
+            spark.createDataFrame([row], EVENTS).coalesce(1).write.mode("append").parquet(str(source))
+            found = _rows(jobs.stream_event_counts_hourly(spark, str(source), work))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [(dt.datetime(2024, 3, 10, 2), "view", 2), (dt.datetime(2024, 3, 11), "view", 1)]
