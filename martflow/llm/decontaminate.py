@@ -1,78 +1,29 @@
 """Finding benchmark items, also edited ones, in training texts.
 
-A random walk turns a window of words into a longer sequence in which an
-inserted or lost word shifts nothing for long: windows a few edits apart agree
-at most steps. Each table hashes a few random steps, so equal hashes name
-candidates, several walks and tables reach the recall wanted, and an exact
-edit distance between words decides.
+An item that may have ``k`` edits is cut into ``k + 1`` pieces. Edits can't
+reach all of them, so wherever a text holds the item, one piece stands there
+word for word. Every run of words of a text is looked up among the pieces, and
+an exact edit distance between words decides around each piece found: no item
+within the limit is missed, whatever its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.texts import mixed, words_of
+from martflow.llm.texts import span_hashes, words_of
 
 #: Items of fewer words can't be told from ordinary prose and are not searched.
 SHORTEST = 8
-WALKS = 2
-TABLES = 4
-STEPS = 4
 ITEMS = 20_000
 _FILTER_BITS = 20
 
 
-@dataclass
-class SizeClass:
-    """Windows for items of ``words`` words or somewhat more; text windows start every ``stride`` words."""
-
-    words: int
-    stride: int = field(init=False)
-    window: int = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.stride = self.words // 4
-        # However an item lies, one window that starts at a multiple of the stride is inside it.
-        self.window = self.words - self.stride + 1
-
-
-def size_class(words: int) -> SizeClass:
-    size = SHORTEST
-    while size * 3 // 2 <= words:
-        size = size * 3 // 2
-    return SizeClass(size)
-
-
-def window_keys(tokens: np.ndarray, starts: np.ndarray, window: int) -> Iterator[np.ndarray]:
-    """One 64-bit key per window for every table of every walk.
-
-    A walk reads the word it stands on at every step and moves on or stays, as
-    a random bit of that word and step says. Past the window it reads nothing.
-    """
-    for walk in range(WALKS):
-        rng = np.random.default_rng([window, walk])
-        tables = [set(rng.choice(2 * window, STEPS, replace=False).tolist()) for _ in range(TABLES)]
-        keys = [np.full(len(starts), n + 1 + walk * TABLES, np.uint64) for n in range(TABLES)]
-        at, end = starts.copy(), starts + window
-        for step in range(max(map(max, tables)) + 1):
-            if step % 64 == 0:
-                coins = mixed(tokens + np.uint64(1 + walk + (step << 8)))
-            now = np.minimum(at, end - 1)
-            users = [n for n, steps in enumerate(tables) if step in steps]
-            if users:
-                read = np.where(at < end, tokens[now], np.uint64(0))
-                for n in users:
-                    keys[n] = mixed(keys[n] * np.uint64(31) + read)
-            at += ((coins[now] >> np.uint64(step % 64)) & np.uint64(1)).astype(at.dtype)
-        yield from keys
-
-
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest word edits between the item and any part of the text, and where that part ends."""
     row = np.zeros(len(text) + 1, np.int64)
@@ -84,68 +35,62 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Window keys of a bounded number of items, by size class."""
+    """The pieces of a bounded number of items, by their number of words."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float) -> None:
-        self.max_edits = max_edits
-        self.ids, self.tokens = [], []
-        by_class: dict[int, list[int]] = {}
+        if not 0 <= max_edits < 1:
+            raise ValueError(f"max_edits must be at least 0 and under 1, not {max_edits}")
+        self.ids, self.tokens, self.limits = [], [], []
+        made: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for words in words_of(pa.array([text for _, text in items], pa.string())):
             hashes = words.hashes(lower=True)
             for i, row in enumerate(words.rows):
                 own = hashes[words.bounds[i] : words.bounds[i + 1]]
-                if len(own) >= SHORTEST:
-                    by_class.setdefault(size_class(len(own)).words, []).append(len(self.ids))
-                    self.ids.append(items[row][0])
-                    self.tokens.append(own)
-        self.classes = []
-        #: For every table which leading bits its keys have; made where the index is used.
-        self.leading: list[list[np.ndarray]] = []
-        for words_in_class, members in sorted(by_class.items()):
-            size = SizeClass(words_in_class)
-            bounds = np.cumsum([0, *(len(self.tokens[m]) for m in members)])
-            starts = np.concatenate([np.arange(a, b - size.window + 1) for a, b in zip(bounds, bounds[1:], strict=False)])
-            nth = np.searchsorted(bounds, starts, "right") - 1
-            tables = []
-            for keys in window_keys(np.concatenate([self.tokens[m] for m in members]), starts, size.window):
-                order = np.argsort(keys)
-                tables.append((keys[order], np.array(members)[nth[order]], (starts - bounds[nth])[order]))
-            self.classes.append((size, tables))
+                if len(own) < SHORTEST:
+                    continue
+                limit = int(max_edits * len(own))
+                size = len(own) // (limit + 1)
+                offsets = np.arange(limit + 1) * size
+                keys = span_hashes(own, offsets, offsets + size)
+                made.setdefault(size, []).append((keys, np.full(limit + 1, len(self.ids)), offsets))
+                self.ids.append(items[row][0])
+                self.tokens.append(own)
+                self.limits.append(limit)
+        #: Words of a piece, and sorted keys with the item and the offset each stands for.
+        self.pieces: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
+        for size, parts in sorted(made.items()):
+            keys, item, offset = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(keys)
+            self.pieces.append((size, keys[order], item[order], offset[order]))
+        #: Which leading bits the keys of each size have; made where the index is used.
+        self.leading: list[np.ndarray] = []
 
     def prepare(self) -> None:
-        for _, tables in self.classes[len(self.leading) :]:
-            self.leading.append([np.zeros(1 << _FILTER_BITS, bool) for _ in tables])
-            for seen, (keys, _, _) in zip(self.leading[-1], tables, strict=True):
-                seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
+        for _, keys, _, _ in self.pieces[len(self.leading) :]:
+            self.leading.append(np.zeros(1 << _FILTER_BITS, bool))
+            self.leading[-1][keys >> np.uint64(64 - _FILTER_BITS)] = True
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, first word and edits of every item found in a text."""
         self.prepare()
         for words in words_of(column):
             tokens = words.hashes(lower=True)
-            text = np.repeat(np.arange(len(words.rows)), np.diff(words.bounds))
             guesses = [np.zeros((0, 3), np.int64)]
-            for (size, tables), leading in zip(self.classes, self.leading, strict=True):
-                place = np.arange(len(tokens)) - words.bounds[text]
-                fits = np.arange(len(tokens)) + size.window <= words.bounds[text + 1]
-                starts = np.flatnonzero(fits & (place % size.stride == 0))
-                if not len(starts):
-                    continue
-                made = window_keys(tokens, starts, size.window)
-                for keys, seen, (known, item, offset) in zip(made, leading, tables, strict=True):
-                    maybe = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
-                    low, high = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
-                    hits = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())
-                    window = np.repeat(starts[maybe], high - low)
-                    guesses.append(np.column_stack([text[window], item[hits], window - offset[hits]]))
+            left = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(tokens))
+            for (size, known, item, offset), seen in zip(self.pieces, self.leading, strict=True):
+                starts = np.flatnonzero(left >= size)
+                keys = span_hashes(tokens, starts, starts + size)
+                maybe = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
+                low, high = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
+                hits = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())
+                place = np.repeat(starts[maybe], high - low)
+                text = np.searchsorted(words.bounds, place, "right") - 1
+                guesses.append(np.column_stack([text, item[hits], place - offset[hits]]))
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for row, item, start in np.unique(np.vstack(guesses), axis=0).tolist():
-                own = self.tokens[item]
-                limit = int(self.max_edits * len(own))
-                if best.get((row, item), (limit + 1,))[0] == 0:
-                    continue
+            for row, item, start, last in self.stretches(np.unique(np.vstack(guesses), axis=0)):
+                own, limit = self.tokens[item], self.limits[item]
                 first = max(words.bounds[row], start - limit)
-                part = tokens[first : min(words.bounds[row + 1], start + len(own) + limit)]
+                part = tokens[first : min(words.bounds[row + 1], last + len(own) + limit)]
                 if np.isin(own, part).sum() < len(own) - limit:
                     continue
                 edits, end = edit_distance(own, part)
@@ -155,6 +100,19 @@ class ItemIndex:
             for (row, item), (edits, start) in best.items():
                 yield words.rows.start + row, self.ids[item], start, edits
 
+    def stretches(self, guesses: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, first and last start of sorted guesses that would read the same words."""
+        if not len(guesses):
+            return
+        reach = np.array([len(own) + 2 * limit for own, limit in zip(self.tokens, self.limits, strict=True)])
+        new = np.ones(len(guesses), bool)
+        new[1:] = (np.diff(guesses[:, :2], axis=0) != 0).any(axis=1) | (
+            np.diff(guesses[:, 2]) > reach[guesses[1:, 1]]
+        )
+        firsts = np.flatnonzero(new)
+        lasts = np.append(firsts[1:], len(guesses)) - 1
+        yield from np.column_stack([guesses[firsts], guesses[lasts, 2]]).tolist()
+
 
 def find_items(
     df: DataFrame,

@@ -152,6 +152,24 @@ def test_edited_benchmark_items_are_found_and_prose_is_not(spark):
     assert len(found) >= 57
 
 
+@pytest.mark.parametrize("length", [8, 10, 15, 26, 27, 40, 59, 90, 400])
+def test_items_of_every_length_are_found_up_to_the_last_edit_allowed(length):
+    rnd = random.Random(length)
+    prose = lambda n: [f"w{rnd.randrange(5000)}" for _ in range(n)]
+    items = [prose(length) for _ in range(60)]
+    # Made-up edits: words replaced, lost and put in, as many as a fifth of the item.
+    texts = []
+    for item in items:
+        edited = [[word] for word in item]
+        for at in rnd.sample(range(length), length // 5):
+            edited[at] = rnd.choice([["new"], [], [item[at], "new"]])
+        texts.append(" ".join(prose(rnd.randrange(50)) + [w for words in edited for w in words] + prose(30)))
+    index = decontaminate.ItemIndex([(n, " ".join(item)) for n, item in enumerate(items)], 0.2)
+    found = list(index.search(pa.array(texts)))
+    assert [(row, item) for row, item, _, _ in found] == [(n, n) for n in range(60)]
+    assert all(edits <= length // 5 for *_, edits in found)
+
+
 def test_rule_counts_match_brute_force(docs, texts):
     expected = collections.Counter()
     for i, text in texts:
