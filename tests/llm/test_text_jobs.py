@@ -197,6 +197,28 @@ def test_license_phrases_and_interrupted_notices(spark):
     ]
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    # Made-up licence lines.
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY.": "cc-by",
+        "cc by 4.0, CC BY-SA and CC-BY-NC-SA-3.0": "cc-by,cc-by-nc-sa,cc-by-sa",
+        "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd",
+        "Creative Commons Attribution-NoDerivs 3.0": "cc-by-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "This work is licensed under a Creative (sic) Commons Attribution-Non-Commercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl,gpl-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl,lgpl-3.0",
+        "cc by mail, 250 cc by volume": "",
+    }
+    rows = list(enumerate(expected))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {rows[r.doc_id][1]: r.labels for r in found} == expected
+    assert {r.doc_id: r.n_base for r in found}[0] == 1
+    assert all((r.score > 0) == bool(r.labels) for r in found)
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     big = "é<p>" * 500
     pages = [(1, "http://a/ b", big), (7, None, big), (3, "u", None), (4, "u", "small"), (5, "u", "small"), (None, "u", big)]
