@@ -12,8 +12,14 @@ from martflow.session import new_work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language the network knows: without text or without a letter."""
-    found = language_id.identify(docs, language_id.learn_languages(docs))
+    """Drop documents without text or without a letter, which are in no language.
+
+    All others stay, also those in a language that no label names.
+    """
+    network = language_id.learn_languages(docs)
+    if network is None:  # without labels, letters alone decide
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, network)
     rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

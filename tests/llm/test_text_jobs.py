@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martflow.llm import (
     chat,
     decontaminate,
@@ -281,6 +282,13 @@ def test_models_predict_held_out_documents(spark, sf001):
     assert np.mean([row.quality == row.predicted for row in rows]) > 0.9
 
 
+def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.where("false").withColumn("lang", docs.key)
     assert substring_dedup.remove_repeats(none).count() == 0
