@@ -1,4 +1,7 @@
-"""From raw documents to packed training sequences, one written stage after the other."""
+"""From raw documents to packed training sequences, one written stage after the other.
+
+Ids may be NULL or shared: stages tell documents apart by id and text together.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,11 @@ from martflow.llm import decontaminate, jaccard_join, language_id, packing, quer
 from martflow.session import new_work_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that only rows of equal id and text share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or without a letter, which are in no language.
 
@@ -19,31 +27,40 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     network = language_id.learn_languages(docs)
     if network is None:  # without labels, letters alone decide
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, network)
-    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    found = language_id.identify(keyed(docs), network, id_col="row_key")
+    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed(docs).join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
-    linked = jaccard_join.link_similar(docs)
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Documents without an id come last, and rows of equal id and text count as one.
+    """
+    linked = jaccard_join.link_similar(keyed(docs), id_col="row_key")
+    groups = linked.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"))
+    ids = keyed(docs).groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = groups.join(ids, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that documents repeat; documents of which nothing is left go."""
-    kept = substring_dedup.remove_repeats(docs).where("n_words = 0 or n_removed < n_words")
-    text = kept.select("doc_id", F.col("kept_text").alias("text"))
-    others = [c for c in docs.columns if c != "text"]
-    joined = docs.select(others).join(text, "doc_id")
+    """Cut passages that documents repeat; documents of which nothing is left go.
+
+    No two rows may have equal id and text, as ``one_of_each_group`` leaves them.
+    """
+    kept = substring_dedup.remove_repeats(keyed(docs), id_col="row_key").where("n_words = 0 or n_removed < n_words")
+    text = kept.select(F.col("doc_id").alias("row_key"), F.col("kept_text").alias("text"))
+    joined = keyed(docs).drop("text").join(text, "row_key")
     return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_items(docs, queries.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.find_items(keyed(docs), queries.table(spark, sf_dir, "benchmark"), id_col="row_key")
+    leaks = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed(docs).join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

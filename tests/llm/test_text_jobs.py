@@ -289,6 +289,24 @@ def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_documents_with_missing_or_shared_ids_stay(spark, tmp_path):
+    rnd = random.Random(11)
+    one, two, three, four, item = (" ".join(f"w{rnd.randrange(9999)}" for _ in range(50)) for _ in range(5))
+    rows = [(None, one), (None, two), (7, three), (7, four), (7, "12 !"), (7, item), (9, one), (3, two), (8, two), (7, four)]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars int")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert counted(docs, "doc_id", "text") == collections.Counter([(9, one), (3, two), (7, three), (7, four)])
+
+
+def test_documents_without_an_id_are_told_apart(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "one text", 8), (None, "another one", 11)], "doc_id long, text string, n_chars int")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_repeats):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert counted(docs, "text") == {("one text",): 1, ("another one",): 1}
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.where("false").withColumn("lang", docs.key)
     assert substring_dedup.remove_repeats(none).count() == 0
