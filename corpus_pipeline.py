@@ -57,9 +57,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, but for items so short that prose holds them by chance."""
     found = decontaminate.find_items(keyed(docs), queries.table(spark, sf_dir, "benchmark"), id_col="row_key")
-    leaks = found.select(F.col("doc_id").alias("row_key")).distinct()
+    leaks = found.where(F.col("item_words") >= decontaminate.SHORTEST).select(F.col("doc_id").alias("row_key")).distinct()
     return keyed(docs).join(leaks, "row_key", "left_anti").select(docs.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.texts import span_hashes, words_of
 
-#: Items of fewer words can't be told from ordinary prose and are not searched.
+#: Items of fewer words are found only word for word; ordinary prose may hold them by chance.
 SHORTEST = 8
 ITEMS = 20_000
 _FILTER_BITS = 20
@@ -46,9 +46,9 @@ class ItemIndex:
             hashes = words.hashes(lower=True)
             for i, row in enumerate(words.rows):
                 own = hashes[words.bounds[i] : words.bounds[i + 1]]
-                if len(own) < SHORTEST:
+                if not len(own):
                     continue
-                limit = int(max_edits * len(own))
+                limit = int(max_edits * len(own)) if len(own) >= SHORTEST else 0
                 size = len(own) // (limit + 1)
                 offsets = np.arange(limit + 1) * size
                 keys = span_hashes(own, offsets, offsets + size)
@@ -70,8 +70,8 @@ class ItemIndex:
             self.leading.append(np.zeros(1 << _FILTER_BITS, bool))
             self.leading[-1][keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """Row, item, first word and edits of every item found in a text."""
+    def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        """Row, item, first word, edits and the item's number of words for every item found in a text."""
         self.prepare()
         for words in words_of(column):
             tokens = words.hashes(lower=True)
@@ -98,12 +98,16 @@ class ItemIndex:
                     found = edits, int(max(0, first - words.bounds[row] + end - len(own)))
                     best[row, item] = min(found, best.get((row, item), found))
             for (row, item), (edits, start) in best.items():
-                yield words.rows.start + row, self.ids[item], start, edits
+                yield words.rows.start + row, self.ids[item], start, edits, len(self.tokens[item])
 
     def stretches(self, guesses: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, first and last start of sorted guesses that would read the same words."""
         if not len(guesses):
             return
+        # Without edits the only piece is the whole item, so its first place in a text is enough.
+        whole = np.array(self.limits)[guesses[1:, 1]] == 0
+        again = whole & (guesses[1:, :2] == guesses[:-1, :2]).all(axis=1)
+        guesses = guesses[np.append(True, ~again)]
         reach = np.array([len(own) + 2 * limit for own, limit in zip(self.tokens, self.limits, strict=True)])
         new = np.ones(len(guesses), bool)
         new[1:] = (np.diff(guesses[:, :2], axis=0) != 0).any(axis=1) | (
@@ -125,15 +129,17 @@ def find_items(
 ) -> DataFrame:
     """Every benchmark item that a text holds with at most ``max_edits`` edits per item word.
 
-    Returns ``doc_id``, ``item_id``, ``first_word`` (about where it starts) and
-    ``edits``, one row per text and item found. The benchmark is searched in
-    blocks of about 20,000 items, each in one pass over the texts. NULL texts hold
-    nothing, and items under eight words are not searched.
+    Returns ``doc_id``, ``item_id``, ``first_word`` (about where it starts),
+    ``edits`` and ``item_words``, one row per text and item found. Items under
+    eight words are found only word for word; as prose may hold them by chance,
+    ``item_words`` lets the caller decide whether they count. The benchmark is
+    searched in blocks of about 20,000 items, each in one pass over the texts.
+    NULL texts hold nothing, and items without words are in no text.
     """
     rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long"), F.col(item_text_col)).where(F.col(item_text_col).isNotNull())
     blocks = max(1, -(-items.count() // ITEMS))
-    schema = "doc_id long, item_id long, first_word int, edits int"
+    schema = "doc_id long, item_id long, first_word int, edits int, item_words int"
     found = df.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct()
@@ -143,11 +149,11 @@ def find_items(
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 hits = [(ids[row], *rest) for row, *rest in index.value.search(batch.column(1))]
-                columns = zip(*hits, strict=True) if hits else [[]] * 4
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+                columns = zip(*hits, strict=True) if hits else [[]] * 5
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                    ["doc_id", "item_id", "first_word", "edits"],
+                    ["doc_id", "item_id", "first_word", "edits", "item_words"],
                 )
 
         found = found.unionByName(rows.mapInArrow(search, schema))

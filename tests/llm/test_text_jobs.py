@@ -167,8 +167,15 @@ def test_items_of_every_length_are_found_up_to_the_last_edit_allowed(length):
         texts.append(" ".join(prose(rnd.randrange(50)) + [w for words in edited for w in words] + prose(30)))
     index = decontaminate.ItemIndex([(n, " ".join(item)) for n, item in enumerate(items)], 0.2)
     found = list(index.search(pa.array(texts)))
-    assert [(row, item) for row, item, _, _ in found] == [(n, n) for n in range(60)]
-    assert all(edits <= length // 5 for *_, edits in found)
+    assert [(row, item) for row, item, *_ in found] == [(n, n) for n in range(60)]
+    assert all(edits <= length // 5 for _, _, _, edits, _ in found)
+
+
+def test_short_items_are_found_word_for_word():
+    items = [(1, "What is two plus two?"), (2, "Why"), (3, ""), (4, "is two")]
+    texts = ["so what is two plus two? why why", "what is one plus two?", "whatever", None]
+    found = decontaminate.ItemIndex(items, 0.2).search(pa.array(texts))
+    assert sorted(found) == [(0, 1, 1, 0, 5), (0, 2, 6, 0, 1), (0, 4, 2, 0, 2)]
 
 
 def test_rule_counts_match_brute_force(docs, texts):
