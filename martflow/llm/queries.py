@@ -20,6 +20,7 @@ from martflow.llm import (
     packing,
     quality_rules,
     substring_dedup,
+    token_alignment,
     warc,
 )
 from martflow.llm.learning import held_out
@@ -93,3 +94,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Every conversation as read back from its training sequence."""
     return chat.read_chats(chat.format_chats(conversations, tokenizer_path()), tokenizer_path())
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and which tokens go together."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(table(spark, root, "documents"), tokenizer_path(), pieces)
