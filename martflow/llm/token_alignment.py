@@ -28,7 +28,7 @@ from martflow.session import new_work_dir
 WORD_ENDS = re.compile(r"(?<=\S)(?= )")
 UNEVEN = re.compile(r"\s |\0")
 #: Characters of aligned words that a task keeps, and characters of a text that it aligns at once.
-KEPT, SLICE = 1_500_000, 1 << 20
+KEPT, SLICE = 5_000_000, 1 << 20
 
 ALIGNED = (
     "uid long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
