@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from martflow.operators import (
     analytics,
+    audit,
     conform,
     conform_marts,
     enrich,
     graph,
+    journeys,
     marts,
     profiling,
     quality,
@@ -24,7 +26,7 @@ from martflow.operators import (
 )
 from martflow.operators import events as event_ops
 from martflow.operators.enrich import ENRICHED_COLUMNS
-from martflow.plans import stages
+from martflow.plans import deliveries, repair, stages
 from martflow.plans.rules import BRONZE_RULES, SILVER_FOREIGN_KEYS
 from martflow.schemas import SERVING_SORT_KEYS, SILVER
 from martflow.session import new_work_dir
@@ -312,6 +314,30 @@ def incremental_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def delivery_to_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Store all layers, apply the later order delivery to them and list the mart rows it changed."""
+    lake_root = new_work_dir(spark, "lake")
+    orders, customers, products, delivery = (
+        raw(spark, root, name) for name in ("orders", "customers", "products", "order_updates")
+    )
+    deliveries.store_orders(orders.distinct(), customers, products, lake_root)
+    deliveries.store_marts(spark, lake_root)
+    return deliveries.apply_delivery(delivery, customers, products, lake_root)
+
+
+def repair_then_marts(spark: SparkSession, root: str) -> DataFrame:
+    tables = (raw(spark, root, name) for name in ("orders", "customers", "products"))
+    return repair.repair_then_marts(*tables, new_work_dir(spark, "lake"))
+
+
+def order_amount_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.order_amount_audit(raw(spark, root, "orders"), raw(spark, root, "products"))
+
+
+def purchase_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.purchase_journeys(raw(spark, root, "events"))
+
+
 def write_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
     path = stages.Lake(new_work_dir(spark, "lake")).silver
     lake_io.write_partitions(enriched(spark, root), path, ["order_date"])

@@ -27,6 +27,7 @@ from martflow.operators.quality import (
     union_reports,
     with_passed,
 )
+from martflow.plans import deliveries
 from martflow.plans.rules import BRONZE_RULES, GOLD_RULES, SILVER_FOREIGN_KEYS, SILVER_RULES
 from martflow.schemas import MART_MONEY, RAW_SCHEMAS, SILVER
 from martflow.sources import lake as lake_io
@@ -435,36 +436,14 @@ def upsert_orders(
 def incremental_silver_refresh(
     spark: SparkSession, raw_root: str, lake_root: str
 ) -> DataFrame:
-    """Write silver from the stored orders, then apply the order delivery to it."""
-    tables = (read_raw(spark, raw_root, name) for name in ("orders", "customers", "products"))
-    lake_io.write_partitions(orders_enriched(*tables), Lake(lake_root).silver, ["order_date"])
+    """Write bronze orders and silver from the raw orders, then apply the order delivery to both."""
+    orders, customers, products = (read_raw(spark, raw_root, name) for name in ("orders", "customers", "products"))
+    deliveries.store_orders(orders, customers, products, lake_root)
     return apply_delivery(spark, raw_root, lake_root)
 
 
 def apply_delivery(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
-    """Rebuild existing silver only for the order dates that the delivery touches.
-
-    The delivery is merged into bronze orders, and orders_enriched is
-    recomputed from the merged orders for the affected dates only; those
-    partitions are replaced in place (dynamic overwrite), an affected date left
-    without rows is overwritten empty, and the files of every other date stay.
-    The list of affected dates is bounded by the calendar.
-    """
-    from martflow.operators.merge import affected_order_dates, rows_on_dates
-
-    lake = Lake(lake_root)
-    orders = read_raw(spark, raw_root, "orders")
-    customers = read_raw(spark, raw_root, "customers")
-    products = read_raw(spark, raw_root, "products")
-    merged = upsert_orders(spark, raw_root, lake_root)
-    dates = affected_order_dates(orders, read_raw(spark, raw_root, "order_updates"))
-    dates_path = f"{lake.root}/silver/_affected_dates"
-    lake_io.write_overwrite(dates, dates_path)
-    dates = spark.read.parquet(dates_path)
-    fresh_path = f"{lake.root}/silver/_refreshed"
-    lake_io.write_overwrite(rows_on_dates(orders_enriched(merged, customers, products), dates), fresh_path)
-    fresh = spark.read.parquet(fresh_path)
-    lake_io.write_partitions(fresh, lake.silver, ["order_date"])
-    emptied = dates.join(fresh.select("order_date").distinct(), dates["order_date"].eqNullSafe(fresh["order_date"]), "left_anti")
-    lake_io.empty_partitions(fresh, lake.silver, "order_date", [r[0] for r in emptied.collect()])
+    """Merge the raw order delivery into stored bronze orders and refresh the silver days it touches."""
+    tables = (read_raw(spark, raw_root, name) for name in ("order_updates", "customers", "products"))
+    deliveries.apply_delivery(*tables, lake_root, with_marts=False)
     return read_silver(spark, lake_root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.enrich import ENRICHED_COLUMNS
 from martflow.operators.events import sessionize_events
-from martflow.plans import shop, stages
+from martflow.plans import deliveries, shop, stages
 from martflow.session import new_work_dir
 from martflow.sources import lake as lake_io
 from martflow.sources.raw import raw_path
@@ -54,7 +54,7 @@ def test_a_delivery_leaves_files_of_other_dates_alone(spark, odd):
     lake = new_work_dir(spark, "test-delivery")
     tables = (shop.raw(spark, odd, name) for name in ("orders", "customers", "products"))
     silver = stages.Lake(lake).silver
-    lake_io.write_partitions(stages.orders_enriched(*tables), silver, ["order_date"])
+    deliveries.store_orders(*tables, lake)
     before = {p: p.stat().st_mtime_ns for p in Path(silver).rglob("*.parquet")}
     stages.apply_delivery(spark, odd, lake)
     dates = affected_order_dates(shop.raw(spark, odd, "orders"), shop.raw(spark, odd, "order_updates")).collect()
