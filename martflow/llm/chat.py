@@ -52,10 +52,18 @@ class Tree:
         self.chats: list[dict] = []
         self.path: list[tuple[tuple[str, str], int]] = []
 
+    def shared(self, turns: list[tuple[str, str]]) -> int:
+        """How many first turns the last conversation has in common with these."""
+        pairs = zip(self.path, turns, strict=False)
+        return next((n for n, (old, new) in enumerate(pairs) if old[0] != new), min(len(self.path), len(turns)))
+
+    def has_room(self, turns: list[tuple[str, str]], tree_tokens: int) -> bool:
+        """Whether these turns share a beginning, and less than ``tree_tokens`` tokens stand outside of it."""
+        shared = [self.nodes[node]["length"] for _, node in self.path[: self.shared(turns)]]
+        return bool(shared) and self.tokens - sum(shared) < tree_tokens
+
     def add(self, encoder: Encoder, conv_id: int | None, turns: list[tuple[str, str]]) -> None:
-        shared = 0
-        while shared < min(len(self.path), len(turns)) and self.path[shared][0] == turns[shared]:
-            shared += 1
+        shared = self.shared(turns)
         del self.path[shared:]
         for role, text in turns[shared:]:
             above = self.nodes[self.path[-1][1]] if self.path else None
@@ -86,9 +94,11 @@ def format_chats(df: DataFrame, tokenizer: str, tree_tokens: int = TREE_TOKENS)
     """Training sequences of all conversations of ``df`` (conv_id, turn, role, text).
 
     Turns are ordered by ``turn``, then role and text; NULL role and text are
-    empty. A sequence is closed once it has ``tree_tokens`` tokens, so one
-    with many continuations of a first turn repeats that turn in each sequence;
-    a conversation is never cut. Returns ``ids`` (packed 32-bit), ``nodes``,
+    empty; a repeated row is a turn of its own. A sequence is closed once
+    ``tree_tokens`` tokens stand in it besides the turns that the next
+    conversation shares. So however long a shared turn is, it is written at most
+    once for every ``tree_tokens`` tokens that follow it, and once more for each
+    partition; a conversation is never cut. Returns ``ids`` (packed 32-bit), ``nodes``,
     one per turn written, and ``chats``: each ``conv_id`` with its nodes.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -112,7 +122,7 @@ def format_chats(df: DataFrame, tokenizer: str, tree_tokens: int = TREE_TOKENS)
         for batch in batches:
             for conv_id, turns in zip(batch.column(0), batch.column(1), strict=True):
                 turns = [(t["role"], t["text"]) for t in turns.as_py()]
-                if tree.chats and (tree.tokens >= tree_tokens or not tree.path or tree.path[0][0] != turns[0]):
+                if tree.chats and not tree.has_room(turns, tree_tokens):
                     yield row(tree)
                     tree = Tree()
                 tree.add(encoder, conv_id.as_py(), turns)

@@ -51,12 +51,12 @@ def creative_commons() -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
 
 CC_PHRASES, CC_NOTICES = creative_commons()
 
+#: (label, words). Phrases that count at every place, whatever else is found there.
+BASE = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
+
 #: (label, words). A phrase counts only where all its words stand consecutively.
 #: Words before a bar must stand there too, but the phrase starts after them.
 PHRASES = [
-    ("mit", "mit license"),
-    ("apache", "apache license"),
-    ("gpl", "general public license"),
     ("lgpl", "lesser | general public license"),
     ("lgpl", "library | general public license"),
     ("agpl", "affero | general public license"),
@@ -87,11 +87,14 @@ NOTICES = [
 
 
 def template_positions(
-    spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]
+    spark: SparkSession,
+    base: Sequence[tuple[str, str]],
+    phrases: Sequence[tuple[str, str]],
+    notices: Sequence[tuple[str, str]],
 ) -> DataFrame:
     """One row per word pair of a template, and one that marks the end of a text."""
-    rows = [(0, None, 0, "", None, 0, 0, True)]
-    for exact, templates in ((True, phrases), (False, notices)):
+    rows = [(0, None, 0, "", None, 0, 0, True, False)]
+    for exact, is_base, templates in ((True, True, base), (True, False, phrases), (False, False, notices)):
         for label, text in templates:
             before = len(text.rpartition("|")[0].split())
             words = text.replace("|", " ").split()
@@ -99,16 +102,17 @@ def template_positions(
                 raise ValueError(f"template {text!r} needs at least two words")
             pairs = list(zip(words, words[1:], strict=False))
             template = rows[-1][0] + 1
-            rows += [(template, label, i - before, *pair, len(pairs), before, exact) for i, pair in enumerate(pairs)]
+            rows += [(template, label, i - before, *pair, len(pairs), before, exact, is_base) for i, pair in enumerate(pairs)]
     table = spark.createDataFrame(
         rows,
-        "template int, label string, at int, first string, second string, pairs int, before int, exact boolean",
+        "template int, label string, at int, first string, second string, pairs int, before int, exact boolean, base boolean",
     )
     return table.withColumn("key", F.xxhash64("first", "second"))
 
 
 def scan_licenses(
     df: DataFrame,
+    base: Sequence[tuple[str, str]] = BASE,
     phrases: Sequence[tuple[str, str]] = PHRASES,
     notices: Sequence[tuple[str, str]] = NOTICES,
     min_share: float = 0.75,
@@ -121,9 +125,9 @@ def scan_licenses(
     ``min_share`` is the share of a notice's word pairs that must be found on
     diagonals at most ``drift`` words apart. Returns one row per distinct
     (id, text) of ``df``: ``n_words``; ``n_base``, ``first_word``,
-    ``last_word`` and ``base_labels`` of the phrases; ``labels`` of phrases
-    and notices; ``score``, the best share found (1 for a phrase). A NULL
-    text is read as empty and has no labels.
+    ``last_word`` and ``base_labels`` of all places of the ``base`` phrases;
+    ``labels`` of these, of ``phrases`` and of ``notices``; ``score``, the best
+    share found (1 for a phrase). A NULL text is read as empty and has no labels.
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER)
     words = F.array_remove(F.split(text, BREAKS), "")
@@ -139,10 +143,10 @@ def scan_licenses(
         F.posexplode(F.arrays_zip("first", F.slice("first", 2, F.size("first")).alias("second"))).alias("pos", "pair"),
     ).select("doc_id", "text_key", "pos", F.xxhash64("pair.first", "pair.second").alias("key"), "pair")
     doc = ["doc_id", "text_key"]
-    found = pairs.join(F.broadcast(template_positions(df.sparkSession, phrases, notices)), "key").where(
+    found = pairs.join(F.broadcast(template_positions(df.sparkSession, base, phrases, notices)), "key").where(
         F.col("pair.first").eqNullSafe(F.col("first")) & F.col("pair.second").eqNullSafe(F.col("second"))
     )
-    kind = ["template", "label", "exact", "pairs", "before"]
+    kind = ["template", "label", "exact", "base", "pairs", "before"]
     diagonals = found.groupBy(*doc, *kind, (F.col("pos") - F.col("at")).alias("start")).agg(
         F.collect_set("at").alias("hits")
     )
@@ -156,17 +160,16 @@ def scan_licenses(
     )
     share = F.col("votes") / F.col("pairs")
     ends_text = F.col("label").isNull()
-    is_phrase = F.col("exact") & ~ends_text
     accepted = spans.where(ends_text | F.when(F.col("exact"), share == 1).otherwise(share >= min_share))
-    # Phrases compete from the same word on, notices if they start at most `drift` words apart.
-    near = Window.partitionBy(*doc, "exact").orderBy("start")
+    # Phrases compete from the same word on, notices if they start at most `drift` words apart; base phrases don't.
+    near = Window.partitionBy(*doc, "exact", "base").orderBy("start")
     gap = F.col("start") - F.lag("start").over(near)
     places = accepted.withColumn("gap", F.coalesce(gap > F.when(F.col("exact"), 0).otherwise(drift), F.lit(True))).withColumn(
         "place", F.sum(F.col("gap").cast("int")).over(near.rangeBetween(Window.unboundedPreceding, 0))
     )
-    best = places.groupBy(*doc, "exact", "place").agg(
+    best = places.groupBy(*doc, "exact", "base", "place").agg(
         F.max(F.struct(F.col("votes") - F.col("before"), "votes", -F.col("pairs"), "label", "start", "pairs")).alias("best")
-    ).select(*doc, "exact", "best.label", "best.start", "best.votes", "best.pairs")
+    ).select(*doc, "base", "best.label", "best.start", "best.votes", "best.pairs")
     labels = lambda test: F.array_join(
         F.sort_array(F.collect_set(F.when(test, F.col("label")))), ","
     )
@@ -174,10 +177,10 @@ def scan_licenses(
         best.groupBy(*doc)
         .agg(
             F.max(F.when(ends_text, F.col("start"))).alias("n_words"),
-            F.count_if(is_phrase).alias("n_base"),
-            F.min(F.when(is_phrase, F.col("start"))).alias("first_word"),
-            F.max(F.when(is_phrase, F.col("start"))).alias("last_word"),
-            labels(is_phrase).alias("base_labels"),
+            F.count_if(F.col("base")).alias("n_base"),
+            F.min(F.when(F.col("base"), F.col("start"))).alias("first_word"),
+            F.max(F.when(F.col("base"), F.col("start"))).alias("last_word"),
+            labels(F.col("base")).alias("base_labels"),
             labels(~ends_text).alias("labels"),
             F.coalesce(F.max(F.when(~ends_text, share)), F.lit(0.0)).alias("score"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 import zlib
@@ -13,45 +14,82 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 SMALLEST_REVISIT = 1000
-RECORDS_PER_FILE = 1000
+#: Largest payload, in bytes, of the pages that go together, and how many of them a file may hold.
+#: So a file of several records has at most 64 MB of payloads.
+FILE_SIZES = [(1 << 16, 1000), (1 << 20, 64), (None, 1)]
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: What a record or a compressed member can start with.
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write one record per page into the new folder ``path``.
+def write_archives(
+    pages: DataFrame,
+    path: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    date: dt.datetime | None = None,
+) -> None:
+    """Write one record per page into the new folder ``path``, dated ``date`` (now, if not given).
 
     Of pages with equal payloads of at least 1,000 bytes the one with the
     largest id is stored, as a response; the others are revisits of it and
-    carry the payload's digest and length only. NULL html is an empty payload.
+    carry the payload's digest and length only. NULL html is an empty payload;
+    repeated rows are records of their own. Large pages get files of their own.
     """
+    written = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    size = F.coalesce(F.octet_length(html_col), F.lit(0))
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\x00-\x20]", "%20").alias("uri"),
         F.coalesce(F.col(html_col), F.lit("")).alias("payload"),
-    ).withColumns({"digest": F.sha1(F.col("payload").cast("binary")), "size": F.octet_length("payload")})
+        size.alias("size"),
+    ).withColumn("digest", F.sha1(F.col("payload").cast("binary")))
+    # Written before the join, so that Spark can split the pages of a very common payload.
     stored = (
         rows.where(F.col("size") >= SMALLEST_REVISIT)
-        .groupBy("digest", "size")
+        .groupBy(F.col("digest").alias("same"))
         .agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .drop("n")
+        .checkpoint()
     )
+    # Small pages are no revisits; their own ids spread them over the tasks.
+    same = F.when(F.col("size") >= SMALLEST_REVISIT, F.col("digest")).otherwise(F.concat(F.lit("page "), F.coalesce(F.col("id"), F.lit(0))))
     revisit = F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">\r\n"))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name("id"),
-        F.lit("WARC-Target-URI: "), F.col("uri"),
+        F.lit(f"WARC-Date: {written}\r\nWARC-Target-URI: "), F.col("uri"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"), F.lit("\r\n"),
-        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name("stored"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"WARC-Profile: {PROFILE}\r\nWARC-Refers-To: "), name("stored"))).otherwise(""),
         F.lit("Content-Length: "), F.when(revisit, "0").otherwise(F.col("size").cast("string")), F.lit(END),
         F.when(revisit, "").otherwise(F.col("payload")),
     )
-    writer = rows.join(stored, ["digest", "size"], "left").select(record.alias("value")).write
-    writer.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    smallest = 0
+    for largest, records in FILE_SIZES:
+        some = rows.where((F.col("size") >= smallest) & (F.lit(largest is None) | (F.col("size") < (largest or 0))))
+        writer = some.withColumn("same", same).join(stored, "same", "left").select(record.alias("value")).write
+        writer.mode("append").option("lineSep", END).option("maxRecordsPerFile", records).text(path)
+        smallest = largest
+
+
+def member_at(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the compressed member at ``at``; None if it is damaged or cut off.
+
+    It is read in growing slices, so the rest of a large archive is not copied for each member.
+    """
+    member, parts, view, end, size = zlib.decompressobj(31), [], memoryview(data), at, 1 << 13
+    try:
+        while not member.eof and end < len(data):
+            parts.append(member.decompress(view[end : end + size]))
+            end, size = min(end + size, len(data)), min(2 * size, 1 << 20)
+    except zlib.error:
+        return None
+    return (b"".join(parts), end - len(member.unused_data)) if member.eof else None
 
 
 def record_at(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -85,14 +123,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     while at < len(data):
         found, end = [], at
         if data.startswith(b"\x1f\x8b\x08", at):
-            member = zlib.decompressobj(31)
-            try:
-                inner = member.decompress(data[at:])
-                if member.eof:
-                    end = len(data) - len(member.unused_data)
-                    found = [(at, end - at, headers, payload) for _, _, headers, payload in salvage(inner)]
-            except zlib.error:
-                pass
+            if member := member_at(data, at):
+                inner, end = member
+                found = [(at, end - at, headers, payload) for _, _, headers, payload in salvage(inner)]
         elif record := record_at(data, at):
             end = record[2]
             found = [(at, end - at, *record[:2])]

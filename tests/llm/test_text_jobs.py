@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -205,6 +206,24 @@ def test_license_phrases_and_interrupted_notices(spark):
     ]
 
 
+def test_base_phrases_equal_a_direct_count(spark):
+    # Made-up texts of licence words.
+    rnd = random.Random(4)
+    parts = ["MIT License", "apache license", "gnu lesser general public license", "general", "public license", "license", "cc by 4.0", "é"]
+    rows = [(i, rnd.choice([" ", "-", "\n"]).join(rnd.choices(parts, k=rnd.randint(0, 25)))) for i in range(80)] + [(80, None), (81, "")]
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    expected = collections.Counter()
+    for i, text in rows:
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        found = [(at, label) for at in range(len(w)) for phrase, label in phrases.items() if tuple(w[at : at + len(phrase)]) == phrase]
+        ends = (found[0][0], found[-1][0]) if found else (None, None)
+        expected[i, len(w), len(found), *ends, ",".join(sorted({label for _, label in found}))] += 1
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as base", "2 as label", "3 as start")
+    found = license_scan.scan_licenses(table)
+    assert counted(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == expected
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in found.collect())
+
+
 def test_licenses_of_one_family_are_told_apart(spark):
     # Made-up licence lines.
     expected = {
@@ -217,13 +236,13 @@ def test_licenses_of_one_family_are_told_apart(spark):
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
         "This work is licensed under a Creative (sic) Commons Attribution-Non-Commercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
         "This work is licensed under the GNU General Public License, version 2.": "gpl,gpl-2.0",
-        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl,lgpl-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "gpl,lgpl,lgpl-3.0",
         "cc by mail, 250 cc by volume": "",
     }
     rows = list(enumerate(expected))
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {rows[r.doc_id][1]: r.labels for r in found} == expected
-    assert {r.doc_id: r.n_base for r in found}[0] == 1
+    assert {rows[r.doc_id][1]: r.n_base for r in found if r.n_base} == {text: 1 for text in expected if "Public" in text}
     assert all((r.score > 0) == bool(r.labels) for r in found)
 
 
@@ -242,6 +261,37 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert counted(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
 
 
+def test_archives_have_the_standard_headers_and_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_SIZES", [(2000, 4), (None, 1)])
+    big = "page " * 300
+    pages = [(i, "u", "small" * (i % 3), "x") for i in range(10)] + [(i, "u", big, "x") for i in (20, 21)] + [(30 + i, "u", big * 2, "x") for i in range(3)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, digest string").withColumn("stored", F.lit(1))
+    path = tmp_path / "archive"
+    warc.write_archives(table.coalesce(1), str(path))
+    files = [file.read_bytes() for file in path.glob("part-*")]
+    records = [record for file in files for record in file.split(b"WARC/1.1\r\n")[1:]]
+    assert len(records) == len(pages)
+    assert all(re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", record) for record in records)
+    assert all((b"WARC-Type: revisit" in record) == (b"\r\nWARC-Profile: http" in record) for record in records)
+    assert sum(b"WARC-Type: revisit" in record for record in records) == 3
+    assert all(file.count(b"WARC/1.1") <= (1 if len(file) > 2600 and b"Length: 3000" in file else 4) for file in files)
+    warc.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_compressed_archives_are_read_in_linear_time():
+    rnd = random.Random(6)
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: 9000\r\n\r\n" + rnd.randbytes(9000) + b"\r\n\r\n")
+
+    def seconds(members):
+        data, start = member * members, time.process_time()
+        assert sum(1 for _ in warc.salvage(data)) == members
+        return time.process_time() - start
+
+    # Copying the rest of the archive for every member would take sixteen times as long.
+    assert min(seconds(8000) for _ in range(2)) < 8 * min(seconds(2000) for _ in range(2))
+
+
 def test_damaged_archives_lose_only_the_damaged_records():
     def record(n):
         body = b"payload %d" % n
@@ -280,6 +330,19 @@ def test_chats_share_first_turns_and_read_back(spark):
     assert counted(found, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
 
 
+def test_a_long_shared_turn_is_written_once(spark):
+    # Made-up turns; the first one alone is longer than a tree may grow.
+    turns = [t for c in range(40) for t in ((c, 0, "user", "long start " * 6000, 1), (c, 1, "assistant", f"answer {c}", 1))]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, nodes int").coalesce(1)
+    trees = chat.format_chats(df, queries.tokenizer_path()).coalesce(1).collect()
+    per_tree = [len(tree.nodes) for tree in trees]
+    assert sum(per_tree) == 40 + len(trees) and len(trees) <= df.rdd.getNumPartitions() + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = chat.format_chats(df, queries.tokenizer_path(), tree_tokens=60).collect()
+    follows = sum(node.length for tree in trees for node in tree.nodes if node.position)
+    assert 41 < sum(len(tree.nodes) for tree in small) <= 40 + len(trees) + follows // 60
+    assert chat.format_chats(df.limit(0), queries.tokenizer_path()).count() == 0
+
+
 def test_models_predict_held_out_documents(spark, sf001):
     documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     found = queries.language_of_documents(spark, sf001).where("held_out").join(documents.select("doc_id", "lang"), "doc_id")
