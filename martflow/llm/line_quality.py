@@ -4,7 +4,7 @@ Every line is good or bad. Its evidence are measures of the line and of the
 lines before and after it; neighbouring labels influence each other. A
 document's quality is the mean probability of its lines to be good, weighted
 by their length. The field is trained in numpy on a bounded sample of
-labelled documents, whose label holds for all their lines.
+labelled documents and of mixtures of them, in which neighbours differ.
 """
 
 from __future__ import annotations
@@ -132,37 +132,57 @@ def log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
+def mixtures(sample: list[tuple[str, int]], seed: int = 7) -> list[tuple[str, list[int]]]:
+    """Texts of one label with lines of the other put in at one place, and the labels of all their lines."""
+    rng = np.random.default_rng(seed)
+    lines = [[text.split("\n") for text, label in sample if label == wanted] for wanted in (0, 1)]
+    mixed = []
+    for n in range(2 * min(map(len, lines))):
+        host, guest = lines[n % 2][n // 2], lines[1 - n % 2][rng.integers(len(lines[1 - n % 2]))]
+        at, start = rng.integers(len(host) + 1), rng.integers(len(guest))
+        put_in = guest[start : start + rng.integers(1, 4)]
+        labels = [n % 2] * at + [1 - n % 2] * len(put_in) + [n % 2] * (len(host) - at)
+        mixed.append(("\n".join([*host[:at], *put_in, *host[at:]]), labels))
+    return mixed
+
+
 def train(
     sample: list[tuple[str, int]], good_share: float | None = None, steps: int = 120, penalty: float = 1e-3
 ) -> LineField | None:
     """Fit the field to (text, 0 or 1) pairs by its conditional likelihood.
 
+    A text's label holds for all its lines. So that the field also learns where
+    labels change, it sees the texts a second time with lines of others put in.
     ``good_share`` is the share of good documents outside the sample, to
     which the documents' scores are calibrated; the sample's own by default.
     """
     if not sample:
         return None
+    sample = [(text or "", label) for text, label in sample]
     parts = list(lines_of(pa.array([text for text, _ in sample], pa.string())))
+    mixed = mixtures(sample)
+    whole, parts = parts, parts + list(lines_of(pa.array([text for text, _ in mixed], pa.string())))
     features = np.vstack([p.features for p in parts])
     shift = np.cumsum([0, *(len(p.features) for p in parts)])
     bounds = np.concatenate([*(p.bounds[:-1] + s for p, s in zip(parts, shift, strict=False)), [len(features)]])
-    target = np.repeat(np.array([float(label) for _, label in sample]), np.diff(bounds))
-    seen = np.zeros((2, 2))
+    labels = np.array([float(label) for _, label in sample])
+    own = np.repeat(labels, np.diff(bounds[: len(sample) + 1]))
+    target = np.concatenate([own, *(np.array(lines, float) for _, lines in mixed)])
     inner = np.ones(len(features), bool)
     inner[bounds[:-1]] = False
-    seen[0, 0], seen[1, 1] = (inner & (target == 0)).sum(), (inner & (target == 1)).sum()
+    at = np.flatnonzero(inner)
+    seen = np.bincount((2 * target[at - 1] + target[at]).astype(int), minlength=4).reshape(2, 2)
     field = LineField(np.zeros(features.shape[1]), np.zeros((2, 2)), np.array([1.0, 0.0]))
     adam = Adam([field.weights, field.links], 0.1)
     for _ in range(steps):
         good, pairs = marginals(field, features, bounds)
         adam.update(
             [
-                features.T @ (good - target) / len(sample) + penalty * field.weights,
-                (pairs - seen) / len(sample) + penalty * field.links,
+                features.T @ (good - target) / (len(bounds) - 1) + penalty * field.weights,
+                (pairs - seen) / (len(bounds) - 1) + penalty * field.links,
             ]
         )
-    means = log_odds(document_means(field, parts))
-    labels = np.array([float(label) for _, label in sample])
+    means = log_odds(document_means(field, whole))
     share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
     good_share = share if good_share is None else good_share
     weight = np.where(labels == 1, good_share / share, (1 - good_share) / (1 - share)) / len(labels)

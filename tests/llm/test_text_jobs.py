@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import collections
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -352,6 +353,43 @@ def test_models_predict_held_out_documents(spark, sf001):
     assert np.mean([row.quality == row.predicted for row in rows]) > 0.9
 
 
+def test_line_probabilities_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(9)
+    sizes = [1, 4, 2, 6]
+    bounds, features = np.cumsum([0, *sizes]), rng.normal(size=(sum(sizes), 3))
+    field = line_quality.LineField(rng.normal(size=3), rng.normal(size=(2, 2)), np.array([1.0, 0.0]))
+    good, pairs = line_quality.marginals(field, features, bounds)
+    expected, expected_pairs = np.zeros(sum(sizes)), np.zeros((2, 2))
+    for start, size in zip(bounds, sizes, strict=False):
+        evidence = features[start : start + size] @ field.weights
+        total, ones, linked = 0.0, np.zeros(size), np.zeros((2, 2))
+        for labels in itertools.product((0, 1), repeat=size):
+            steps = list(zip(labels, labels[1:], strict=False))
+            weight = np.exp(evidence @ labels + sum(field.links[step] for step in steps))
+            total, ones = total + weight, ones + weight * np.array(labels)
+            for step in steps:
+                linked[step] += weight
+        expected[start : start + size] = ones / total
+        expected_pairs += linked / total
+    assert np.allclose(good, expected) and np.allclose(pairs, expected_pairs)
+
+
+def test_junk_lines_in_good_texts_are_told_apart(spark, sf001):
+    documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+    field = line_quality.learn_quality(documents, labels)
+    rows = documents.join(labels, "doc_id").where("quality = 1 and text is not null").orderBy("doc_id").collect()
+    long = [row.text.split("\n") for row in rows if row.text.count("\n") > 3]
+    lower = []
+    for lines in long:
+        # A made-up line of junk in the middle of each text.
+        at = len(lines) // 2
+        text = "\n".join([*lines[:at], "BUY!! NOW!! BUY!! NOW!! BUY!! NOW!!", *lines[at:]])
+        part = next(line_quality.lines_of(pa.array([text])))
+        good, _ = line_quality.marginals(field, part.features, part.bounds)
+        lower.append(good[at] < np.median(good) - 0.2)
+    assert len(long) > 50 and np.mean(lower) > 0.9
+
+
 def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
     rows = [(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
