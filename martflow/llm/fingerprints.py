@@ -14,8 +14,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from martflow.llm.texts import mixed, span_hashes
 
@@ -67,31 +67,42 @@ def shared(one: str, other: str) -> float:
     return 2 * len(one_set & other_set) / (len(one_set) + len(other_set))
 
 
-def likeness(one: str, other: str) -> Column:
-    """How alike two columns of fingerprints are: 0 with no kept hash in common, 1 for equal texts."""
-
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(shared, ones.to_pylist(), others.to_pylist()), pa.float64())
-
-    return F.arrow_udf(compare, "double")(one, other)
-
-
-def add_fingerprints(
-    df: DataFrame, columns: dict[str, str], gram: int = GRAM, window: int = WINDOW
+def fingerprint_texts(
+    df: DataFrame,
+    columns: dict[str, str],
+    likeness: dict[str, tuple[str, str]] | None = None,
+    gram: int = GRAM,
+    window: int = WINDOW,
 ) -> DataFrame:
-    """Add the fingerprint of text columns: ``columns`` maps a new column's name to the text's.
+    """Replace text columns by fingerprints: ``columns`` maps a fingerprint's name to its text's.
 
     Upper and lower case count as equal, and so does all white space. A
     fingerprint has ten hex digits for each kept hash: eight of the hash, two of
     its distance from the one before (from the text's start for the first).
-    NULL and empty texts have an empty fingerprint. Rows and other columns stay.
+    NULL and empty texts have an empty fingerprint. ``likeness`` names columns
+    to add, each for two fingerprints: from 0, with no kept hash in common, to 1
+    for equal texts. Rows and other columns stay.
     """
     if not 0 < window < 256:
         raise ValueError("a window has 1 to 255 hashes")
-
-    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.array([written(*winnow(text.as_py() or "", gram, window)) for text in batch], pa.string())
-
-    print_of = F.arrow_udf(find, "string")
-    return df.withColumns({name: print_of(text) for name, text in columns.items()})
+    near = likeness or {}
+    texts = {text: df.schema.names.index(text) for text in columns.values()}
+    others = [i for i, name in enumerate(df.schema.names) if name not in texts]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = {
+                name: [written(*winnow(value.as_py() or "", gram, window)) for value in batch.column(texts[text])]
+                for name, text in columns.items()
+            }
+            alike = [pa.array(map(shared, prints[one], prints[other]), pa.float64()) for one, other in near.values()]
+            found = [pa.array(values, pa.string()) for values in prints.values()]
+            names = [*(batch.schema.names[i] for i in others), *prints, *near]
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in others), *found, *alike], names)
+
+    schema = T.StructType([df.schema.fields[i] for i in others])
+    for name in columns:
+        schema = schema.add(name, T.StringType())
+    for name in near:
+        schema = schema.add(name, T.DoubleType())
+    return df.mapInArrow(find, schema)

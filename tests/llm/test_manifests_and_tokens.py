@@ -184,17 +184,24 @@ def test_fingerprints_of_odd_texts(spark):
     long = "A long text of many words. " * 2000
     rows = [(1, None, 3), (2, "", 3), (3, "x", 3), (4, "Ab  c", 3), (5, "aB\n\tC", 3), (6, long, 3), (6, long, 3), (7, "😀é" * 30, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash int")
-    found = fingerprints.add_fingerprints(docs, {"fingerprint": "text"})
+    found = fingerprints.fingerprint_texts(docs, {"fingerprint": "text"})
     prints = [row.fingerprint for row in found.orderBy("doc_id").collect()]
     assert prints[:2] == ["", ""] and len(prints[2]) == 10
     assert prints[3] == prints[4] and prints[5] == prints[6]
-    assert found.columns == [*docs.columns, "fingerprint"]
+    assert found.columns == ["doc_id", "hash", "fingerprint"]
     hashes, places = fingerprints.winnow(long)
     gaps = [int(prints[5][i + 8 : i + 10], 16) for i in range(0, len(prints[5]), 10)]
     assert np.cumsum(gaps).tolist() == places.tolist()
-    pairs = found.crossJoin(found.select(F.col("fingerprint").alias("other"))).select(
-        "fingerprint", "other", fingerprints.likeness("fingerprint", "other").alias("like")
-    )
-    for row in pairs.collect():
-        assert (row.like == 1) == (row.fingerprint == row.other) and 0 <= row.like <= 1
-    assert fingerprints.add_fingerprints(docs.limit(0), {"fingerprint": "text"}).count() == 0
+    assert fingerprints.fingerprint_texts(docs.limit(0), {"fingerprint": "text"}).count() == 0
+
+
+def test_likeness_runs_from_nothing_shared_to_equal_texts(spark):
+    texts = [None, "", "x", "one text of some length, to be compared with another", "quite different words that share nothing at all"]
+    pairs = [(one, other, 1) for one in texts for other in texts]
+    found = fingerprints.fingerprint_texts(
+        spark.createDataFrame(pairs, "one string, other string, like int"),
+        {"a": "one", "b": "other"}, {"near": ("a", "b")},
+    ).collect()
+    assert [r.near for r in found] == [float((one or "") == (other or "")) for one, other, _ in pairs]
+    half = fingerprints.shared(*(fingerprints.written(*fingerprints.winnow("".join(map(str, r)))) for r in (range(400), range(200, 600))))
+    assert 0.3 < half < 0.7
