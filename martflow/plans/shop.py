@@ -285,14 +285,19 @@ def create_mart_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Write the marts to gold, publish them from there and read the tables back."""
+    """Write the marts to gold, publish them from there and read the tables back.
+
+    The totals are those of the serving tables after the run, so a refused run
+    shows what they held before.
+    """
     db = serving.DEFAULT_DATABASE
     serving.create_mart_tables(spark, db, new_work_dir(spark, "serving"))
     lake_root = new_work_dir(spark, "lake")
     stages.write_gold(stages.gold_marts(enriched(spark, root)), lake_root)
-    rejected = stages.publish_marts(spark, stages.read_gold(spark, lake_root), db)
-    if rejected:
-        stages.log.error("marts not published: %s", rejected)
+    try:
+        stages.publish_marts(spark, stages.read_gold(spark, lake_root), db)
+    except quality.QualityGateError as refused:
+        stages.log.error("marts not published: %s", refused)
     return stages.mart_money_totals({n: spark.table(f"{db}.{n}") for n in stages.MART_NAMES})
 
 

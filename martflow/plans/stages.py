@@ -209,18 +209,18 @@ def read_gold(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
 
 def publish_marts(
     spark: SparkSession, gold: dict[str, DataFrame], database: str = serving.DEFAULT_DATABASE
-) -> list[str]:
-    """Conform and publish written gold marts; publish nothing if any row is rejected.
+) -> None:
+    """Conform and publish written gold marts, replacing all rows of the serving tables.
 
-    Returns the rejection summary (empty when published).
+    If a serving table can't hold a mart row, nothing is published and a
+    ``QualityGateError`` names the reasons; the tables keep their rows.
     """
     rejections = union_reports(mart_rejections(gold[n], n) for n in MART_NAMES)
-    summary = rejections.groupBy("table_name", "reason").count().collect()
+    summary = rejections.groupBy("table_name", "reason").count().orderBy("table_name", "reason").collect()
     if summary:
-        return [f"{r['table_name']}:{r['reason']}={r['count']}" for r in summary]
+        raise QualityGateError("publish", [f"{r['table_name']}:{r['reason']}={r['count']}" for r in summary])
     for name in MART_NAMES:
         serving.publish_full_refresh(conform_mart(gold[name], name), name, database)
-    return []
 
 
 def build_gold(
@@ -244,12 +244,13 @@ def build_gold(
             df.unpersist()
     log.info("gold row counts: %s", counts)
     if publish:
-        rejected = publish_marts(spark, read_gold(spark, lake_root), database)
-        if rejected:
+        try:
+            publish_marts(spark, read_gold(spark, lake_root), database)
+        except QualityGateError as refused:
             if strict:
-                raise QualityGateError("publish", rejected)
+                raise
             # The stage and its rules passed; only publishing was refused.
-            log.error("marts not published: %s", rejected)
+            log.error("marts not published: %s", refused)
     return StageResult("gold", report, True, [], counts)
 
 

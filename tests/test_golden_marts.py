@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from martflow.sources.raw import read_raw
 from martflow.operators import enrich, marts
+from martflow.operators.quality import NOT_NULL, QualityGateError, Rule
 from martflow.plans import stages
-from martflow.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from martflow.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 from martflow.session import new_work_dir
 from martflow.sources import lake as lake_io
 from martflow.sources import serving
@@ -151,7 +152,7 @@ def test_publishing_twice_gives_the_same_rows(spark):
     serving.create_mart_tables(spark, db, new_work_dir(spark, "serving"))
     gold = stages.gold_marts(_enriched(spark).where(F.col("total_amount").isNotNull()))
     for _ in range(2):
-        assert stages.publish_marts(spark, gold, db) == []
+        stages.publish_marts(spark, gold, db)
     assert spark.table(f"{db}.daily_sales").count() == 5
     assert spark.table(f"{db}.customer_segments").count() == 3
     cols = [c.dataType for c in spark.catalog.listColumns(f"{db}.daily_sales")]
@@ -161,11 +162,47 @@ def test_publishing_twice_gives_the_same_rows(spark):
 def test_publish_refuses_rows_the_serving_table_cannot_hold(spark):
     db = "publish_reject_test"
     serving.create_mart_tables(spark, db, new_work_dir(spark, "serving"))
-    rejected = stages.publish_marts(spark, stages.gold_marts(_enriched(spark)), db)
-    assert rejected and all("null_value" in r for r in rejected)
+    with pytest.raises(QualityGateError, match="null_value"):
+        stages.publish_marts(spark, stages.gold_marts(_enriched(spark)), db)
     assert spark.table(f"{db}.daily_sales").count() == 0
 
 
+@pytest.mark.parametrize("stopped_at", ["bronze", "silver", "gold", None])
+def test_the_batch_stops_at_the_first_failing_stage(spark, tmp_path, monkeypatch, stopped_at):
+    orders = [(1, 1, 10, "2024-05-01", 1, 100.0, "paid"), (2, 2, 11, "2024-05-02", None if stopped_at == "gold" else 1, 0.5, "paid")]
+    if stopped_at == "silver":
+        orders.append((3, 99, 10, "2024-05-01", 1, 100.0, "paid"))
+    if stopped_at == "gold":
+        # Units are NULL on the second day, which silver allows.
+        monkeypatch.setitem(stages.GOLD_RULES, "daily_sales", [Rule("daily_sales", NOT_NULL, "items_sold")])
+    region = None if stopped_at == "bronze" else "North"
+    raw, lake, db = tmp_path / "raw", tmp_path / "lake", f"batch_{stopped_at}".lower()
+    tables = {
+        "shop_customers": _customers(spark, [(1, "A", region, "2024-01-01"), (2, "B", "South", "2024-01-01")]),
+        "shop_products": _products(spark),
+        "shop_orders": _orders(spark, orders),
+        "shop_events": spark.createDataFrame([(1, 1, "2024-04-30 23:52:00", "view", 10)], EVENTS),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(raw / f"{name}.parquet"))
+    found = stages.raw_to_marts(spark, str(raw), str(lake), db, new_work_dir(spark, "serving")).collect()
+    names = ["create_marts", "bronze", "silver", "gold"]
+    at = names.index(stopped_at) if stopped_at else 4
+    assert [r.stage for r in found] == names
+    assert [(r.ran, r.passed) for r in found] == [(i <= at, i < at) for i in range(4)]
+    assert sorted(p.name for p in lake.glob("*")) == sorted(names[1:at])
+    assert spark.table(f"{db}.daily_sales").count() == (0 if stopped_at else 2)
+
+
+def test_clustered_marts_hold_all_rows_in_order(spark, odd):
+    from martflow.plans import shop
+
+    marts_ = stages.gold_marts(shop.enriched(spark, odd))
+    months = marts_["daily_sales"].select(F.date_format("order_date", "yyyyMM")).distinct().count()
+    found = {r.table_name: (r.rows, r.partitions, r.sorted) for r in shop.write_clustered_marts(spark, odd).collect()}
+    assert found == {name: (df.count(), months if name == "daily_sales" else 1, True) for name, df in marts_.items()}
+
+
 def test_ansi_off_and_other_time_zone_change_nothing(spark, odd):
     from martflow.plans import shop
 
