@@ -95,6 +95,38 @@ def registration_to_first_order(enriched: DataFrame) -> DataFrame:
     )
 
 
+def time_to_second_order(enriched: DataFrame) -> DataFrame:
+    """Per region, the share of first-time buyers still without a second order after so many days.
+
+    A Kaplan-Meier curve: customers with one order wait until the last day of
+    the data and count as long as they were seen waiting. ``enriched`` is read
+    twice, so it should be a stored table.
+    """
+    dated = _dated(enriched)
+    last_day = dated.agg(F.max("order_date")).first()[0]
+    buyer = ["region", "customer_id"]
+    # A buyer has at most one row per calendar day here.
+    days = dated.groupBy(*buyer, "order_date").agg(F.count_distinct("order_id").alias("orders"))
+    firsts = days.groupBy(*buyer).agg(F.sort_array(F.collect_list(F.struct("order_date", "orders"))).alias("days"))
+    first, second = F.col("days")[0], F.get("days", F.lit(1))
+    waits = firsts.select(
+        "region",
+        F.when(first["orders"] > 1, first["order_date"]).otherwise(second["order_date"]).alias("returned_on"),
+        first["order_date"].alias("since"),
+    )
+    length = F.datediff(F.coalesce("returned_on", F.lit(last_day).cast("date")), "since").alias("days")
+    counts = waits.groupBy("region", length).agg(
+        F.count("returned_on").alias("returned"), F.count(F.lit(1)).alias("ended")
+    )
+    by_days = Window.partitionBy("region").orderBy("days")
+    return (
+        counts.withColumn("at_risk", F.sum("ended").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("waiting_share", F.product(1 - F.col("returned") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("returned > 0")
+        .select("region", "days", "at_risk", "returned", "waiting_share")
+    )
+
+
 def cohort_retention(enriched: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort active in each later month.
 

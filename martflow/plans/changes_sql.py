@@ -1,12 +1,14 @@
-"""DuckDB statements for deliveries, repairs, audits and journeys, over the raw tables."""
+"""DuckDB statements for deliveries, repairs, audits, journeys and returning buyers, over the raw tables."""
 
 from __future__ import annotations
 
+from martflow.plans.analytics_sql import SESSIONS_CTE
 from martflow.plans.quality_sql import UPSERT_ORDER_UPDATES_SQL
 from martflow.plans.shop_sql import (
     CLEAN_PRODUCTS_CTE,
     CUSTOMER_SEGMENTS_SQL,
     DAILY_SALES_SQL,
+    ENRICHED_CTES,
     NORMALIZED_ORDERS_CTE,
     PARSED_EVENTS_CTE,
     PRODUCT_PERFORMANCE_SQL,
@@ -85,3 +87,47 @@ FROM spans s LEFT JOIN known e
   ON e.customer_id = s.customer_id AND e.product_id = s.product_id AND e.event_type <> 'purchase'
  AND e.event_time <= s.purchased_at AND (s.previous IS NULL OR e.event_time > s.previous)
 GROUP BY s.customer_id, s.product_id, s.purchased_at"""
+
+ABANDONED_CARTS_SQL = f"""WITH {PARSED_EVENTS_CTE},{CLEAN_PRODUCTS_CTE},
+known AS (
+  SELECT DISTINCT * FROM parsed_events
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL),
+bought AS (
+  SELECT customer_id, product_id, max(event_time) AS last_purchase FROM known WHERE event_type = 'purchase' GROUP BY ALL),
+carted AS (
+  SELECT k.customer_id, k.product_id, count(*) AS carts, min(event_time) AS first_cart, max(event_time) AS last_cart
+  FROM known k LEFT JOIN bought b USING (customer_id, product_id)
+  WHERE event_type = 'add_to_cart' AND (last_purchase IS NULL OR event_time > last_purchase)
+  GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM known v WHERE v.customer_id = c.customer_id AND v.product_id = c.product_id
+             AND v.event_type = 'view' AND v.event_time > c.last_cart) AS views_since,
+       (SELECT min(base_price) FROM clean_products p WHERE p.product_id = c.product_id AND base_price > 0) AS list_price
+FROM carted c"""
+
+CONCURRENT_SESSIONS_SQL = SESSIONS_CTE + """,
+hours AS (
+  SELECT hour, count(*) AS touched, count(*) FILTER (date_trunc('hour', session_start) = hour) AS opened
+  FROM (SELECT session_start, unnest(generate_series(date_trunc('hour', session_start), session_end, INTERVAL 1 HOUR)) AS hour
+        FROM sessions)
+  GROUP BY hour),
+moments AS (SELECT hour AS moment FROM hours UNION SELECT session_start FROM sessions),
+counted AS (
+  SELECT moment, count(*) AS open FROM moments JOIN sessions ON moment >= session_start AND moment <= session_end GROUP BY moment)
+SELECT hour, opened, touched, coalesce(max(open), 0) AS peak, arg_min(moment, (-open, moment)) AS peak_at
+FROM hours JOIN counted ON date_trunc('hour', moment) = hour GROUP BY hour, opened, touched"""
+
+TIME_TO_SECOND_ORDER_SQL = ENRICHED_CTES + """,
+placed AS (SELECT DISTINCT region, customer_id, order_id, order_date FROM orders_enriched WHERE order_date IS NOT NULL),
+pairs AS (
+  SELECT region, list_sort(list(order_date)) AS dates FROM placed GROUP BY region, customer_id),
+waits AS (
+  SELECT region, len(dates) > 1 AS returned,
+         coalesce(dates[2], (SELECT max(order_date) FROM placed)) - dates[1] AS days FROM pairs),
+steps AS (
+  SELECT region, days, count(*) FILTER (returned) AS returned,
+         sum(count(*)) OVER (PARTITION BY region ORDER BY days DESC) AS at_risk
+  FROM waits GROUP BY region, days)
+SELECT region, days, at_risk, returned,
+       (SELECT product(1 - e.returned / e.at_risk) FROM steps e
+        WHERE e.region IS NOT DISTINCT FROM s.region AND e.days <= s.days) AS waiting_share
+FROM steps s WHERE returned > 0"""

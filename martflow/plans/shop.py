@@ -343,6 +343,21 @@ def purchase_journeys(spark: SparkSession, root: str) -> DataFrame:
     return journeys.purchase_journeys(raw(spark, root, "events"))
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.abandoned_carts(raw(spark, root, "events"), raw(spark, root, "products"))
+
+
+def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Open sessions per hour, from sessions written once and read back."""
+    path = new_work_dir(spark, "sessions")
+    event_ops.sessionize_events(raw(spark, root, "events")).write.parquet(path)
+    return journeys.concurrent_sessions(spark.read.parquet(path))
+
+
+def time_to_second_order(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.time_to_second_order(stored_silver(spark, root))
+
+
 def write_silver_partitions(spark: SparkSession, root: str) -> DataFrame:
     path = stages.Lake(new_work_dir(spark, "lake")).silver
     lake_io.write_partitions(enriched(spark, root), path, ["order_date"])

@@ -14,6 +14,9 @@ CASES = [
     ("repair_then_marts", changes_sql.REPAIR_THEN_MARTS_SQL),
     ("order_amount_audit", changes_sql.ORDER_AMOUNT_AUDIT_SQL),
     ("purchase_journeys", changes_sql.PURCHASE_JOURNEYS_SQL),
+    ("abandoned_carts", changes_sql.ABANDONED_CARTS_SQL),
+    ("concurrent_sessions", changes_sql.CONCURRENT_SESSIONS_SQL),
+    ("time_to_second_order", changes_sql.TIME_TO_SECOND_ORDER_SQL),
 ]
 
 
