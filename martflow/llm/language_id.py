@@ -62,8 +62,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(sample: list[tuple[str, str]], epochs: int = 6, batch: int = 64, seed: int = 7) -> ByteNetwork | None:
-    """Fit the network to (text, language) pairs; None without any text to learn from."""
+def train(
+    sample: list[tuple[str, str]], epochs: int = 6, batch: int = 64, seed: int = 7, epoch_windows: int = 6000
+) -> ByteNetwork | None:
+    """Fit the network to (text, language) pairs; None without any text to learn from.
+
+    An epoch sees at most ``epoch_windows`` windows of the texts, another draw each time.
+    """
     sample = [(text.encode("utf-8", "replace"), language) for text, language in sample if text]
     if not sample:
         return None
@@ -75,9 +80,8 @@ def train(sample: list[tuple[str, str]], epochs: int = 6, batch: int = 64, seed:
     weights = rng.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
     adam = Adam([*filters, weights, bias], 0.01)
-    # At most 6,000 windows an epoch, another draw each time.
     for _ in range(epochs):
-        order = rng.permutation(len(starts))[:6000]
+        order = rng.permutation(len(starts))[:epoch_windows]
         for chosen in (order[i : i + batch] for i in range(0, len(order), batch)):
             x = data[starts[chosen][:, None] + np.arange(WINDOW + max(WIDTHS))]
             pooled, where = [], []
