@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.events import timed_events
+from martflow.functions.parsing import parse_timestamp_text
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 
 
 def daily_customer_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One HLL sketch of customer ids per event date."""
+    """One HLL sketch of customer ids per event date. Events delivered twice don't change it."""
     return (
-        timed_events(events)
-        .groupBy(F.to_date("event_time").alias("event_date"))
+        events.where(F.col("customer_id").isNotNull())
+        .withColumn("event_date", F.to_date(parse_timestamp_text("event_time")))
+        .where(F.col("event_date").isNotNull())
+        .groupBy("event_date")
         .agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
     )
 

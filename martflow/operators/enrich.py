@@ -37,21 +37,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Left outer join of orders to cleaned customers on customer_id."""
-    return orders.join(customers, "customer_id", "left")
-
-
-def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Left outer join of orders to cleaned products on product_id."""
-    return orders.join(products, "product_id", "left")
-
-
-def drop_unmatched_orders(joined: DataFrame) -> DataFrame:
-    """Keep rows with both a customer name and a product name."""
-    return joined.dropna(subset=["customer_name", "product_name"])
-
-
 def orders_enriched(
     orders: DataFrame,
     customers: DataFrame,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +13,6 @@ from martflow.functions.measures import (
     units,
 )
 
-# Segment rules, first match wins: (segment, measure column, inclusive threshold).
-DEFAULT_SEGMENT_RULES: Sequence[tuple[str, str, float]] = (
-    ("high_value", "total_spent", 50000),
-    ("regular", "orders_count", 3),
-)
 FALLBACK_SEGMENT = "new_or_low_activity"
 
 
@@ -99,16 +92,18 @@ def sales_cube_region_category(enriched: DataFrame) -> DataFrame:
     """Sales by (region, category) with both subtotals and the grand total.
 
     A grouping set per level keeps distinct counts exact for every group; the
-    flags tell a subtotal's NULL from a stored NULL.
+    flags tell a subtotal's NULL from a stored NULL. Rows of one order are summed
+    up first, as the cube multiplies what it gets.
     """
+    orders = enriched.groupBy("region", "category", "order_id", "customer_id").agg(money("total_amount"))
     return (
-        enriched.cube("region", "category")
+        orders.cube("region", "category")
         .agg(
             F.grouping("region").cast("boolean").alias("region_total"),
             F.grouping("category").cast("boolean").alias("category_total"),
             distinct_orders(),
             distinct_customers("active_customers"),
-            money("gmv"),
+            money("gmv").cast("decimal(28,2)").alias("gmv"),
         )
         .select(
             "region",

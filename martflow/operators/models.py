@@ -255,30 +255,27 @@ def product_recommendations(
 # --- demand forecast ---------------------------------------------------------------------
 
 
-def category_demand_forecast(enriched: DataFrame, horizon: int = 14, history_days: int = 56) -> DataFrame:
+def category_demand_forecast(enriched: DataFrame, horizon: int = 14, half_life_days: float = 14) -> DataFrame:
     """Daily units per category for the ``horizon`` days after the data ends.
 
-    Level: mean daily units over the last ``history_days`` days (days without
-    sales count as 0). Weekly shape: each weekday's mean over the same window
-    relative to the level. Forecast = level x weekday factor.
+    The forecast of a day is the mean of all earlier days that fall on its
+    weekday, those without sales counting as 0. A day weighs half as much as one
+    ``half_life_days`` later. A weekday that the data lack gets the mean of all days.
     """
     dated = enriched.where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
-    last = dated.agg(F.max("order_date")).first()[0]
+    start, last = dated.agg(F.min("order_date"), F.max("order_date")).first()
     if last is None:
         return enriched.sparkSession.createDataFrame([], "category string, forecast_date date, units double")
-    start = last - dt.timedelta(days=history_days - 1)
-    daily = (
-        dated.where(F.col("order_date") >= F.lit(start))
-        .groupBy("category", "order_date")
-        .agg(F.sum("quantity").cast("double").alias("units"))
-    )
+    daily = dated.groupBy("category", "order_date").agg(F.sum("quantity").cast("double").alias("units"))
     cats = dated.select("category").distinct()
     calendar = cats.select("category", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("order_date"))
     series = calendar.join(daily, ["category", "order_date"], "left").withColumn(
         "units", F.coalesce("units", F.lit(0.0))
     ).withColumn("_dow", F.dayofweek("order_date"))
-    level = series.groupBy("category").agg(F.avg("units").alias("_level"))
-    shape = series.groupBy("category", "_dow").agg(F.avg("units").alias("_dow_mean"))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), "order_date") / half_life_days)
+    mean = F.sum(F.col("units") * weight) / F.sum(weight)
+    level = series.groupBy("category").agg(mean.alias("_level"))
+    shape = series.groupBy("category", "_dow").agg(mean.alias("_dow_mean"))
     future = cats.select(
         "category",
         F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))).alias(

@@ -114,14 +114,6 @@ def union_reports(parts: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def failed_rules(report: DataFrame) -> list[str]:
-    """Collect the (small) report and name every failed rule."""
-    return [
-        f"{r['dataset']}.{r['rule']}({r['column'] or ''})"
-        for r in report.where(~F.col("passed")).collect()
-    ]
-
-
 def exists_violations(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """has_violation per rule, from one aggregate per table."""
     parts = []

@@ -485,33 +485,6 @@ def product_view_rank(spark: SparkSession, root: str) -> DataFrame:
 # Generated tables are sized like the given tables, so their work grows with them.
 
 
-def _rows(spark: SparkSession, root: str, dataset: str) -> int:
-    return raw(spark, root, dataset).count()
-
-
-def generate_customers(spark: SparkSession, root: str) -> DataFrame:
-    from martflow.sources import generate
-
-    return generate.generate_customers(spark, _rows(spark, root, "customers"))
-
-
-def generate_products(spark: SparkSession, root: str) -> DataFrame:
-    from martflow.sources import generate
-
-    return generate.generate_products(spark, _rows(spark, root, "products"))
-
-
-def generate_orders(spark: SparkSession, root: str) -> DataFrame:
-    from martflow.sources import generate
-
-    return generate.generate_orders(
-        spark,
-        generate_customers(spark, root),
-        generate_products(spark, root),
-        _rows(spark, root, "orders"),
-    )
-
-
 def expand_order_events(spark: SparkSession, root: str) -> DataFrame:
     from martflow.sources import generate
 

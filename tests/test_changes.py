@@ -1,9 +1,11 @@
 """Deliveries, repairs, audits and journeys agree with SQL and keep their laws. Rows made here are invented."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import audit, journeys
+from martflow.operators import audit, journeys, models
 from martflow.plans import changes_sql, deliveries, shop
 from martflow.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 from martflow.session import new_work_dir
@@ -105,3 +107,21 @@ def test_a_journey_starts_after_the_previous_purchase(spark):
     found = journeys.purchase_journeys(spark.createDataFrame(events, EVENTS)).orderBy("purchased_at").collect()
     assert [(r.purchases, r.views, r.carts) for r in found] == [(1, 2, 0), (2, 0, 1), (1, 0, 0)]
     assert found[0].minutes_to_purchase == 4 * 1440 - 60 and found[2].minutes_to_purchase is None
+
+
+def test_the_forecast_uses_all_days_and_recent_ones_most(spark):
+    first = dt.date(2024, 3, 1)
+    # Invented sales: ten units on each of 100 days, then twenty; Sundays have none.
+    sold = {first + dt.timedelta(days=n): 10 if n < 100 else 20 for n in range(140)}
+    sold = {day: 0 if day.weekday() == 6 else units for day, units in sold.items()}
+    rows = [("Toys", day, units) for day, units in sold.items() if units] + [("Books", first, 7), (None, first, 5), ("Toys", None, 5)]
+    found = models.category_demand_forecast(spark.createDataFrame(rows, "category string, order_date date, quantity int"))
+    units = {(r.category, r.forecast_date): r.units for r in found.collect()}
+    last = max(day for day, n in sold.items() if n)
+    assert len(units) == 28
+    for n in range(1, 15):
+        day = last + dt.timedelta(days=n)
+        same = [(sold[d], 0.5 ** ((last - d).days / 14)) for d in sold if d <= last and d.weekday() == day.weekday()]
+        assert units["Toys", day] == pytest.approx(sum(u * w for u, w in same) / sum(w for _, w in same))
+        assert units["Toys", day] == 0 if day.weekday() == 6 else 15 < units["Toys", day] < 20
+        assert (units["Books", day] > 0) == (day.weekday() == first.weekday())
