@@ -481,8 +481,7 @@ def product_view_rank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- generated tables -------------------------------------------------------------
-# Generated tables are sized like the given tables, so their work grows with them.
+# --- events derived from orders ---------------------------------------------------
 
 
 def expand_order_events(spark: SparkSession, root: str) -> DataFrame:
