@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.session import new_work_dir
+
 END = "\r\n\r\n"
 SMALLEST_REVISIT = 1000
 #: Largest payload, in bytes, of the pages that go together, and how many of them a file may hold.
@@ -46,15 +48,18 @@ def write_archives(
         F.coalesce(F.col(html_col), F.lit("")).alias("payload"),
         size.alias("size"),
     ).withColumn("digest", F.sha1(F.col("payload").cast("binary")))
-    # Written before the join, so that Spark can split the pages of a very common payload.
-    stored = (
+    # Written before the join, so that Spark knows its size: a small table is broadcast and no
+    # payload is shuffled; beside a large one the pages of a very common payload can be split.
+    repeated = new_work_dir(pages.sparkSession, "repeated")
+    (
         rows.where(F.col("size") >= SMALLEST_REVISIT)
         .groupBy(F.col("digest").alias("same"))
         .agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .drop("n")
-        .checkpoint()
+        .write.parquet(repeated)
     )
+    stored = pages.sparkSession.read.parquet(repeated)
     # Small pages are no revisits; their own ids spread them over the tasks.
     same = F.when(F.col("size") >= SMALLEST_REVISIT, F.col("digest")).otherwise(F.concat(F.lit("page "), F.coalesce(F.col("id"), F.lit(0))))
     revisit = F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored"))
