@@ -211,20 +211,23 @@ def rfm_segments(enriched: DataFrame) -> DataFrame:
     )
 
 
-def gmv_anomaly_days(enriched: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
-    """Days whose gmv is more than ``threshold`` standard deviations off the prior days."""
+def daily_gmv_series(enriched: DataFrame) -> DataFrame:
+    """``gmv`` per region and day from the region's first to its last day, 0 on days without orders."""
     daily = (
         enriched.where(F.col("order_date").isNotNull() & F.col("region").isNotNull())
         .groupBy("region", "order_date")
         .agg(F.sum(F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)"))).alias("_gmv"))
     )
     spans = daily.groupBy("region").agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-    calendar = spans.select(
-        "region", F.explode(F.sequence("_lo", "_hi")).alias("order_date")
-    )
-    series = calendar.join(daily, ["region", "order_date"], "left").withColumn(
-        "gmv", F.coalesce(F.col("_gmv").cast("double"), F.lit(0.0))
+    calendar = spans.select("region", F.explode(F.sequence("_lo", "_hi")).alias("order_date"))
+    return calendar.join(daily, ["region", "order_date"], "left").select(
+        "region", "order_date", F.coalesce(F.col("_gmv").cast("double"), F.lit(0.0)).alias("gmv")
     )
+
+
+def gmv_anomaly_days(enriched: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days whose gmv is more than ``threshold`` standard deviations off the prior days."""
+    series = daily_gmv_series(enriched)
     prior = Window.partitionBy("region").orderBy("order_date").rowsBetween(-baseline_days, -1)
     stats = (
         series.withColumn("_n", F.count(F.lit(1)).over(prior))

@@ -2,6 +2,8 @@
 
 Daily distinct customers are HyperLogLog sketches, kept per day so that
 any union of days is estimated by merging sketches, without rereading events.
+Monthly customers are theta sketches, which can also be intersected and
+subtracted.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from martflow.functions.parsing import parse_timestamp_text
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
+THETA_LG_K = 14  # 2^14 entries: counts are off by about 0.8% of the customers of both months
 
 
 def daily_customer_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -31,6 +34,32 @@ def approx_daily_active_customers(events: DataFrame, lg_k: int = HLL_LG_K) -> Da
     )
 
 
+def monthly_customer_sketches(events: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """One theta sketch of customer ids per ``month``, given as its first day; at most 128 KB each."""
+    return (
+        events.where(F.col("customer_id").isNotNull())
+        .withColumn("month", F.trunc(F.to_date(parse_timestamp_text("event_time")), "month"))
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.theta_sketch_agg("customer_id", lg_k).alias("customers"))
+    )
+
+
+def customer_overlap_by_month(sketches: DataFrame) -> DataFrame:
+    """For any two months, about how many customers were active in either, in both, or in one only."""
+    earlier = sketches.select(F.col("month").alias("month_a"), F.col("customers").alias("a"))
+    later = sketches.select(F.col("month").alias("month_b"), F.col("customers").alias("b"))
+    number = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    return earlier.join(later, F.col("month_a") < F.col("month_b")).select(
+        "month_a",
+        "month_b",
+        number(F.theta_union("a", "b", THETA_LG_K)).alias("active_either"),
+        number(F.theta_intersection("a", "b")).alias("kept"),
+        number(F.theta_difference("a", "b")).alias("lost"),
+        number(F.theta_difference("b", "a")).alias("gained"),
+    )
+
+
 def approx_active_customers_over(sketches: DataFrame) -> DataFrame:
     """Distinct customers over all days of ``sketches``, merged from the sketches."""
     return sketches.agg(

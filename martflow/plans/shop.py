@@ -431,6 +431,12 @@ def gmv_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
     return analytics.gmv_anomaly_days(enriched(spark, root))
 
 
+def gmv_change_points(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import periods
+
+    return periods.steady_periods(analytics.daily_gmv_series(enriched(spark, root)))
+
+
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_products_per_category(product_performance(spark, root))
 
@@ -481,6 +487,12 @@ def product_view_rank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def frequent_view_paths(spark: SparkSession, root: str) -> DataFrame:
+    from martflow.operators import paths
+
+    return paths.frequent_view_paths(raw(spark, root, "events"))
+
+
 # --- events derived from orders ---------------------------------------------------
 
 
@@ -499,6 +511,15 @@ def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_active_customers(raw(spark, root, "events"))
 
 
+def customer_overlap_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who stayed, left or came between months, from one stored sketch per month."""
+    from martflow.operators import approx
+
+    path = new_work_dir(spark, "monthly-customers")
+    approx.monthly_customer_sketches(raw(spark, root, "events")).write.parquet(path)
+    return approx.customer_overlap_by_month(spark.read.parquet(path))
+
+
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from martflow.operators import approx
 
