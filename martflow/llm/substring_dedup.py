@@ -1,11 +1,13 @@
-"""Removing passages that a corpus repeats, by level-wise doubling.
+"""Removing passages that a corpus repeats, from half-length windows to whole ones.
 
 Windows of half the length are compared first, and only where one is repeated
 are the windows of full length built and compared. Per window of full length
 one half-length window stands in: the one with the smallest hash, which equal
 windows share. Consecutive windows with the same stand-in form a run. If all
 runs of a repeated stand-in read the same, all their windows are repeated;
-only where runs differ are windows compared one by one.
+only where runs differ are windows compared one by one. Either way two
+64-bit hashes must agree, so that chance matches stay out of reach of any
+corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.texts import Words, span_hashes, words_of
+from martflow.llm.texts import Words, mixed, span_hashes, words_of
 
 WINDOW = 35
 
@@ -84,10 +86,13 @@ def unpacked(column: pa.Array) -> pa.Array:
     return pa.array([None if text is None else unpack(text).decode() for text in texts], pa.string())
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs at least twice; counted before the join, so a hot key stays spread."""
-    counts = rows.groupBy(key).count().where("count > 1").select(key)
-    return rows.join(counts, key)
+def repeated(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows whose key occurs at least twice.
+
+    The repeated keys are written before the join: Spark can then split a key
+    that very many rows share over several tasks.
+    """
+    return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key).checkpoint(), list(key))
 
 
 def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -121,6 +126,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
         )
         .where("n > 1 or any_overlap")
         .select("half", F.expr("n > 1 and low = high").alias("alike"))
+        .checkpoint()  # written first, so that the join can split a half that very many texts share
     )
     span = F.struct("start", "size")
     candidates = runs.select("half", "key", "start", "size").join(halves, "half").select("key", "start", "size", "alike")
@@ -137,18 +143,20 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
                 nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 at = np.unique(np.repeat(words.bounds[row] + start, size) + nth)
                 row = np.searchsorted(words.bounds, at, "right") - 1
+                hashes = words.hashes()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        _signed(span_hashes(words.hashes(), at, at + window)),
+                        _signed(span_hashes(hashes, at, at + window)),
+                        _signed(span_hashes(mixed(hashes), at, at + window)),
                         pa.array(keys[words.rows.start + row]),
                         pa.array((at - words.bounds[row]).astype(np.int32)),
                     ],
-                    ["whole", "key", "start"],
+                    ["whole", "again", "key", "start"],
                 )
 
     doubtful = candidates.where(~F.col("alike")).groupBy("key").agg(F.collect_list(span).alias("spans"))
     windows = packed(keyed).join(doubtful.hint("shuffle_hash"), "key").select("key", "packed", "spans")
-    single = repeated(windows.mapInArrow(find_windows, "whole long, key long, start int"), "whole")
+    single = repeated(windows.mapInArrow(find_windows, "whole long, again long, key long, start int"), "whole", "again")
     return (
         candidates.where("alike")
         .select("key", "start", "size")
