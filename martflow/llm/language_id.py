@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from martflow.llm.learning import Adam, labelled_sample
 
@@ -122,17 +123,18 @@ def probabilities(
     return total / total.sum(axis=1, keepdims=True)
 
 
-def identify(df: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every text: ``doc_id``, ``lang_pred`` and ``score``, one row per row.
+def with_language(df: DataFrame, network: ByteNetwork | None, text_col: str = "text", into: str = "found") -> DataFrame:
+    """The rows with one more column, a struct of ``lang_pred`` and ``score``.
 
     A NULL text and a text without a letter are ``und`` with score 0; so is
     every text if there was nothing to learn from.
     """
+    text_at = df.columns.index(text_col)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = network.pair_tables() if network else None
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(text_at).to_pylist()
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
             for part in (known[i : i + 500] for i in range(0, len(known), 500)):
@@ -140,12 +142,17 @@ def identify(df: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id",
                 scores[part] = p.max(axis=1)
                 for i, best in zip(part, p.argmax(axis=1), strict=True):
                     langs[i] = network.languages[best]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs), pa.array(scores)], ["doc_id", "lang_pred", "score"]
-            )
+            found = pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, into])
+
+    found = StructType().add("lang_pred", "string").add("score", "double")
+    return df.mapInArrow(apply, StructType([*df.schema, StructField(into, found)]))
 
+
+def identify(df: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of every text as in ``with_language``: ``doc_id``, ``lang_pred`` and ``score``, one row per row."""
     rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(apply, "doc_id long, lang_pred string, score double")
+    return with_language(rows, network).select("doc_id", "found.lang_pred", "found.score")
 
 
 def learn_languages(

@@ -397,6 +397,18 @@ def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_missing_languages_are_filled_in(spark, sf001):
+    given = queries.table(spark, sf001, "documents").where("lang is not null and length(text) > 200")
+    hidden = F.col("doc_id") % 5 == 0
+    docs = given.withColumn("lang", F.when(~hidden, F.col("lang"))).withColumn("score", F.lit("x"))
+    kept = corpus_pipeline.known_language(spark, docs, sf001)
+    assert kept.columns == docs.columns and kept.count() == given.count()
+    both = kept.join(given.select("doc_id", F.col("lang").alias("expected")), "doc_id")
+    wrong = both.where("lang is null or lang <> expected")
+    assert wrong.where(~hidden).count() == 0
+    assert wrong.count() <= 0.03 * both.where(hidden).count()
+
+
 def test_documents_with_missing_or_shared_ids_stay(spark, tmp_path):
     rnd = random.Random(11)
     one, two, three, four, item = (" ".join(f"w{rnd.randrange(9999)}" for _ in range(50)) for _ in range(5))
