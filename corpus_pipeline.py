@@ -20,16 +20,20 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without a letter, which are in no language.
+    """Name the language of documents whose ``lang`` is missing; those without any letter go.
 
-    All others stay, also those in a language that no label names.
+    Languages given by the source stay as they are. Where no document names its
+    language there is nothing to learn from, and all ``lang`` stay NULL.
     """
     network = language_id.learn_languages(docs)
-    if network is None:  # without labels, letters alone decide
+    if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(keyed(docs), network, id_col="row_key")
-    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed(docs).join(rejected, "row_key", "left_anti").select(docs.columns)
+    found = language_id.with_language(docs, network, into="found_language")
+    return (
+        found.where(F.col("found_language.lang_pred") != language_id.UNKNOWN)
+        .withColumn("lang", F.coalesce("lang", "found_language.lang_pred"))
+        .select(docs.columns)
+    )
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
