@@ -89,9 +89,10 @@ def unpacked(column: pa.Array) -> pa.Array:
 def repeated(rows: DataFrame, *key: str) -> DataFrame:
     """Rows whose key occurs at least twice.
 
-    The repeated keys are written before the join: Spark can then split a key
-    that very many rows share over several tasks.
+    Rows and repeated keys are written before the join: Spark can then split a
+    key that very many rows share over several tasks, and makes the rows once.
     """
+    rows = rows.checkpoint()
     return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key).checkpoint(), list(key))
 
 
