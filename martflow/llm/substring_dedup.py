@@ -89,11 +89,10 @@ def unpacked(column: pa.Array) -> pa.Array:
 def repeated(rows: DataFrame, *key: str) -> DataFrame:
     """Rows whose key occurs at least twice.
 
-    Rows and repeated keys are written before the join: Spark can then split a
-    key that very many rows share over several tasks, and makes the rows once.
+    Part of the query that uses it, so that the texts behind the rows cross the
+    shuffle once for both. All rows of one key meet in one task, one by one.
     """
-    rows = rows.checkpoint()
-    return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key).checkpoint(), list(key))
+    return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key), list(key))
 
 
 def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
