@@ -109,6 +109,20 @@ def test_copies_in_partitions_of_their_own_link_nothing_else(spark):
     assert counted(jaccard_join.link_similar(apart), "doc_id", "component_id") == collections.Counter([(1, 1), (2, 2), (3, 1), (4, 2)])
 
 
+def test_a_footer_of_all_texts_links_nothing_and_costs_one_entry_a_chunk(spark):
+    rnd = random.Random(9)
+    prose = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    footer = prose(50)
+    rows = [(i, f"{prose(30)} {footer}") for i in range(300)]
+    rows += [(1000 + i, f"{rows[i][1]} more") for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = collections.Counter((i, i % 1000) for i, _ in rows)
+    assert counted(jaccard_join.link_similar(table), "doc_id", "component_id") == expected
+    sets = jaccard_join.shared_sets(table, 5, 50).collect()
+    held = collections.Counter(rank for row in sets for rank in set(row["ranks"]))
+    assert len(sets) == 305 and held[8] == 305  # 2**8 <= 305 texts hold the footer
+
+
 def test_components_hold_when_edges_change_between_evaluations(spark):
     def star(batches):
         for _ in batches:
