@@ -14,11 +14,13 @@ from pyspark.sql import types as T
 from martflow.functions.parsing import parse_date_text
 from martflow.operators import conform, marts
 from martflow.operators.enrich import orders_enriched
-from martflow.operators.events import sessionize_events
+from martflow.operators.events import micros
 from martflow.operators.merge import rows_on_dates
 from martflow.sources import lake as lake_io
 
 BATCH = "_batch"
+#: Puts events of one session together before the shuffle, so that a very active customer sends fewer rows.
+MERGE_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -179,86 +181,96 @@ def stream_event_counts_hourly(spark: SparkSession, events_path: str, work: str)
     return spark.read.parquet(counts).select("window_start", "event_type", "events")
 
 
-# --- sessions -----------------------------------------------------------------------
+# --- streams with a watermark -----------------------------------------------------------
 
 
-def sessions_batch(store_path: str, sessions_path: str, buckets: int) -> Callable[[DataFrame, int], None]:
-    """Store events by customer bucket, then rebuild sessions of the touched buckets.
+def watermarked_events(spark: SparkSession, events_path: str, end_path: str, delay: str) -> DataFrame:
+    """Timed events behind a watermark, each event once.
 
-    A late event can merge two sessions, so a touched customer's sessions are
-    rebuilt from all of their stored events.
+    ``_at`` is the wall-clock time taken as UTC, so that no time zone moves it.
+    A row dated 9999 in ``end_path`` lifts the watermark over all events and goes no further.
     """
+    from martflow.schemas import EVENTS
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = batch.withColumn("_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))).withColumn(
-            BATCH, F.lit(batch_id).cast("bigint")
-        )
-        lake_io.write_partitions(stored, store_path, ["_bucket", BATCH])
-        touched = spark.createDataFrame(stored.select("_bucket").distinct().collect(), "_bucket bigint")
-        history = (
-            spark.read.parquet(store_path)
-            .where(F.col(BATCH) <= batch_id)
-            .join(F.broadcast(touched), "_bucket", "left_semi")
-        )
-        sessions = sessionize_events(history.drop(BATCH, "_bucket")).withColumn(
-            "_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-        )
-        lake_io.write_partitions(sessions, sessions_path, ["_bucket"])
-
-    return handle
+    spark.createDataFrame([], EVENTS).write.mode("ignore").parquet(end_path)
+    rows = read_stream(spark, events_path, EVENTS).unionByName(spark.readStream.schema(EVENTS).parquet(end_path))
+    timed = conform.parse_event_time(rows).where(F.col("event_time").isNotNull())
+    timed = timed.withColumn("_at", F.timestamp_micros(micros("event_time"))).withWatermark("_at", delay)
+    return timed.where(F.year("_at") < 9999).dropDuplicates(["event_id", "_at"])
 
 
-def stream_sessions(spark: SparkSession, events_path: str, work: str, buckets: int = 64) -> DataFrame:
+def append_results(results: DataFrame, out: str, checkpoint: str, end_path: str, last: bool) -> DataFrame:
+    """Write each result once it is final; if these were the ``last`` events, also those still open."""
     from martflow.schemas import EVENTS
 
-    out = f"{work}/sessions"
-    run_to_end(
-        read_stream(spark, events_path, EVENTS),
-        sessions_batch(f"{work}/events_store", out, buckets),
-        f"{work}/checkpoint",
-    )
-    return spark.read.parquet(out).select(
-        "customer_id", "session_start", "session_end", "events", "views", "purchased"
-    )
+    def run() -> None:
+        stream = results.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        stream.outputMode("append").trigger(availableNow=True).start().awaitTermination()
+
+    run()
+    if last:
+        end = {"event_id": 0, "customer_id": 0, "event_time": "9999-12-31 00:00:00", "event_type": "end"}
+        results.sparkSession.createDataFrame([end], EVENTS).write.mode("append").parquet(end_path)
+        run()
+    return results.sparkSession.read.schema(results.schema).parquet(out)
+
 
+def stream_sessions(
+    spark: SparkSession,
+    events_path: str,
+    work: str,
+    gap: str = "30 minutes",
+    delay: str = "7 days",
+    last: bool = True,
+) -> DataFrame:
+    """Browsing sessions from the click stream, each written once it has closed.
 
-# --- watermarked counts ------------------------------------------------------------------
+    Open sessions are keyed state in the checkpoint. As events may arrive late
+    and join two sessions, a session closes when the watermark, ``delay`` behind
+    the latest event time, has passed its end by ``gap``. With ``last`` the stream
+    ends with the events there are, and all sessions close; without it, a later
+    call goes on from the stored state.
+    """
+    end = f"{work}/end"
+    sessions = (
+        watermarked_events(spark, events_path, end, delay)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.session_window("_at", gap))
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_type").eqNullSafe("view")).alias("views"),
+            F.max(F.col("event_type").eqNullSafe("purchase")).alias("purchased"),
+        )
+        .drop("session_window")
+    )
+    before = spark.conf.get(MERGE_FIRST)
+    spark.conf.set(MERGE_FIRST, "true")
+    try:
+        return append_results(sessions, f"{work}/sessions", f"{work}/checkpoint", end, last)
+    finally:
+        spark.conf.set(MERGE_FIRST, before)
 
 
 def stream_late_event_drop(
-    spark: SparkSession, events_path: str, work: str, delay: str = "1 hour"
+    spark: SparkSession, events_path: str, work: str, delay: str = "1 hour", last: bool = True
 ) -> DataFrame:
     """Hourly counts per event type that drop events later than ``delay``.
 
-    A watermark trails the latest event time seen by ``delay``; windows are
-    emitted once the watermark passes their end, and rows for windows already
-    behind it are dropped. State stays bounded by the open windows.
+    A watermark trails the latest event time seen by ``delay``; an hour is
+    written once the watermark passes its end, and events of hours already
+    behind it are dropped. State stays bounded by the open hours. With ``last``
+    the hours still open at the end are written too.
     """
-    from martflow.schemas import EVENTS
-
-    events = conform.parse_event_time(read_stream(spark, events_path, EVENTS)).where(
-        F.col("event_time").isNotNull() & F.col("event_type").isNotNull()
-    )
+    end = f"{work}/end"
+    second = F.date_part(F.lit("SECOND"), F.col("event_time"))
+    hour = F.col("event_time") - F.make_dt_interval(F.lit(0), F.lit(0), F.minute("event_time"), second)
     counts = (
-        events.withColumn("event_time", F.col("event_time").cast("timestamp"))
-        .withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 hour"), "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            "event_type",
-            "events",
-        )
-    )
-    out = f"{work}/late_drop_counts"
-    query = (
-        counts.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        watermarked_events(spark, events_path, end, delay)
+        .where(F.col("event_type").isNotNull())
+        .groupBy(F.window("_at", "1 hour"), "event_type")
+        .agg(F.min(hour).alias("window_start"), F.count(F.lit(1)).alias("events"))
+        .select("window_start", "event_type", "events")
     )
-    query.awaitTermination()
-    return spark.read.schema("window_start timestamp_ntz, event_type string, events bigint").parquet(out)
+    return append_results(counts, f"{work}/late_drop_counts", f"{work}/checkpoint", end, last)

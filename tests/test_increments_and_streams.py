@@ -108,6 +108,41 @@ def test_streamed_sessions_equal_batch_sessions(spark, odd):
     assert _rows(shop.stream_sessions(spark, odd)) == _rows(sessionize_events(shop.raw(spark, odd, "events")))
 
 
+def test_sessions_stay_open_over_restarts_and_close_once(spark, tmp_path):
+    from martflow.schemas import EVENTS
+
+    source, work = tmp_path / "events", new_work_dir(spark, "test-sessions")
+
+    def arrive(*rows, last=False):
+        names = ("event_id", "customer_id", "event_time", "event_type")
+        frame = spark.createDataFrame([dict(zip(names, r, strict=True)) for r in rows], EVENTS)
+        frame.coalesce(1).write.mode("append").parquet(str(source))
+        return _rows(jobs.stream_sessions(spark, str(source), work, delay="1 day", last=last))
+
+    day = lambda d, *clock: dt.datetime(2024, 3, d, *clock)
+    # Exactly 30 minutes apart is one session, a microsecond more is two.
+    assert arrive((1, 7, "2024-03-01 10:00:00", "view"), (2, 7, "2024-03-01 11:00:00.000001", "view")) == []
+    # A late event joins the first session, a copy adds nothing, and a later day closes both.
+    closed = arrive(
+        (3, 7, "2024-03-01 10:30:00", "purchase"), (1, 7, "2024-03-01 10:00:00", "view"), (4, 7, "2024-03-05 09:00:00", None)
+    )
+    first = [(7, day(1, 10), day(1, 10, 30), 2, 1, True), (7, day(1, 11, 0, 0, 1), day(1, 11, 0, 0, 1), 1, 1, False)]
+    assert closed == first
+    # Too late by now; the open session closes with the stream.
+    assert arrive((5, 7, "2024-03-01 12:00:00", "view"), last=True) == [*first, (7, day(5, 9), day(5, 9), 1, 0, False)]
+
+
+def test_late_events_are_dropped_and_open_hours_written_at_the_end(spark, tmp_path):
+    from martflow.schemas import EVENTS
+
+    source, work = tmp_path / "events", new_work_dir(spark, "test-late")
+    for last, times in ((False, ["2024-03-01 10:05:00", "2024-03-01 15:00:00"]), (True, ["2024-03-01 10:50:00", "2024-03-01 14:30:00"])):
+        rows = [{"event_id": int(t[11:13] + t[14:16]), "customer_id": 1, "event_time": t, "event_type": "view"} for t in times]
+        spark.createDataFrame(rows * 2, EVENTS).coalesce(1).write.mode("append").parquet(str(source))
+        found = _rows(jobs.stream_late_event_drop(spark, str(source), work, last=last))
+    assert found == [(dt.datetime(2024, 3, 1, h), "view", 1) for h in (10, 14, 15)]
+
+
 def test_streamed_hours_ignore_the_session_time_zone(spark, tmp_path):
     from martflow.schemas import EVENTS
 
