@@ -123,6 +123,14 @@ def test_a_footer_of_all_texts_links_nothing_and_costs_one_entry_a_chunk(spark):
     assert len(sets) == 305 and held[8] == 305  # 2**8 <= 305 texts hold the footer
 
 
+def test_chunks_of_long_texts_stay_small():
+    texts = [None, "", *["w" * (jaccard_join.CHUNK_BYTES // 3)] * 7, "w" * (jaccard_join.CHUNK_BYTES + 1), "end"]
+    parts = [chunk.to_pylist() for chunk in jaccard_join.chunks(pa.array(texts))]
+    assert [text for part in parts for text in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= jaccard_join.CHUNK_BYTES for part in parts)
+    assert len(parts) == 5
+
+
 def test_components_hold_when_edges_change_between_evaluations(spark):
     def star(batches):
         for _ in batches:
