@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martflow.operators.quality import union_reports
+
 
 def _as_text(c, dtype) -> F.Column:
     return F.col(c).cast("string") if not isinstance(dtype, T.StringType) else F.col(c)
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs, distinct values, min and max of every column, in one aggregate.
+    """Rows, NULLs, distinct values, min and max of every column.
 
-    Min and max are taken in the column's own type (text by code point) and
-    only then written as text.
+    Each column is read alone and counted by value first, so rows are neither
+    sorted nor multiplied, and the final aggregate sees every value once. Min and
+    max are taken in the column's own type (text by code point) and only then
+    written as text.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    rows = []
-    for i, field in enumerate(df.schema.fields):
-        c = field.name
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-        ]
-        rows.append((c, field.dataType, i))
-    agg = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").cast("bigint").alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
-            _as_text(f"_lo{i}", dtype).alias("min_value"),
-            _as_text(f"_hi{i}", dtype).alias("max_value"),
-        )
-        for c, dtype, i in rows
-    ]
-    return agg.select(F.inline(F.array(*structs)))
+    return union_reports(_value_profile(df, table_name, field) for field in df.schema.fields)
+
+
+def _value_profile(df: DataFrame, table_name: str, field: T.StructField) -> DataFrame:
+    values = df.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    count = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+    return values.agg(
+        count(F.col("_rows")).alias("rows"),
+        count(F.when(F.col("_value").isNull(), F.col("_rows"))).alias("nulls"),
+        F.count("_value").alias("distinct_values"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    ).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        "rows",
+        "nulls",
+        "distinct_values",
+        _as_text("_low", field.dataType).alias("min_value"),
+        _as_text("_high", field.dataType).alias("max_value"),
+    )
 
 
 def duplicate_keys(df: DataFrame, table_name: str) -> DataFrame:
