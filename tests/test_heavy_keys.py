@@ -1,12 +1,25 @@
 """Jobs whose work must not gather in one task or multiply rows."""
 
-from martflow.operators import profiling
+from pyspark.sql import functions as F
+
+from martflow.operators import marts, profiling
 
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_orders_of_one_customer_are_counted_in_many_tasks(spark):
+    orders = spark.range(1000).select(F.lit(7).alias("customer_id"), F.col("id").alias("order_id")).repartition("customer_id")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = marts.spread_orders(orders).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(sizes) > 1 and max(row["count"] for row in sizes) < 500
+
+
 def test_profile_neither_sorts_nor_multiplies_rows(spark):
     rows = [(1, "b", None), (1, "B", None), (2, None, None), (None, "b", None)]
     table = spark.createDataFrame(rows, "id bigint, name string, empty double")
