@@ -215,6 +215,8 @@ def product_recommendations(
     bought = (
         enriched.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         .select("customer_id", "product_id")
+        # Else all orders of a customer stay in the task that joined them.
+        .repartition("customer_id", "product_id")
         .distinct()
         .checkpoint()
     )
