@@ -9,8 +9,8 @@ characters in a row always share a kept hash, and the places tell where.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from martflow.llm.texts import mixed, span_hashes
 GRAM, WINDOW = 20, 30
 #: One kept hash in a fingerprint: its low 32 bits, and its distance from the one before.
 KEPT = np.dtype([("hash", ">u4"), ("gap", "u1")])
+#: So many texts' fingerprints are remembered, for texts that nearby rows or several columns hold.
+RECENT = 64
 
 
 @cache
@@ -35,6 +37,18 @@ def plain_characters() -> np.ndarray:
     return mixed(table + np.uint64(1))
 
 
+def last_smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """Where the smallest of every ``size`` consecutive values is, the last of equal ones."""
+    at, done = np.arange(len(values)), 1
+    while done < size:
+        # Two neighbouring or overlapping runs make one of up to twice the length.
+        step = min(done, size - done)
+        first = values[:-step] < values[step:]
+        values, at = np.minimum(values[:-step], values[step:]), np.where(first, at[:-step], at[step:])
+        done += step
+    return at
+
+
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """The kept hashes of a text and their places, ascending. A shorter text than ``gram`` has one hash."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
@@ -43,10 +57,9 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     gram = min(gram, len(codes))
     starts = np.arange(len(codes) - gram + 1)
     hashes = span_hashes(plain_characters()[codes], starts, starts + gram)
-    window = min(window, len(hashes))
-    # From behind, the first smallest hash of a window is its rightmost one.
-    behind = np.lib.stride_tricks.sliding_window_view(hashes[::-1], window)
-    kept = np.unique(len(hashes) - 1 - (np.arange(len(behind)) + behind.argmin(axis=1)))
+    # From window to window the place never moves back.
+    kept = last_smallest(hashes, min(window, len(hashes)))
+    kept = kept[np.diff(kept, prepend=-1) > 0]
     return hashes[kept], kept
 
 
@@ -58,6 +71,11 @@ def written(hashes: np.ndarray, places: np.ndarray) -> str:
     return rows.tobytes().hex()
 
 
+def fingerprinter(gram: int = GRAM, window: int = WINDOW) -> Callable[[str], str]:
+    """Gives a text's fingerprint, and works it out once if the text comes again soon."""
+    return lru_cache(RECENT)(lambda text: written(*winnow(text, gram, window)))
+
+
 def shared(one: str, other: str) -> float:
     """The share of two fingerprints' distinct hashes that both have, from 0 to 1."""
     if one == other:
@@ -90,11 +108,11 @@ def fingerprint_texts(
     others = [i for i, name in enumerate(df.schema.names) if name not in texts]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fingerprint = fingerprinter(gram, window)
         for batch in batches:
-            prints = {
-                name: [written(*winnow(value.as_py() or "", gram, window)) for value in batch.column(texts[text])]
-                for name, text in columns.items()
-            }
+            rows = zip(*(batch.column(texts[text]) for text in columns.values()), strict=True)
+            found = [[fingerprint(value.as_py() or "") for value in row] for row in rows]
+            prints = dict(zip(columns, zip(*found, strict=True) if found else [()] * len(columns), strict=True))
             alike = [pa.array(map(shared, prints[one], prints[other]), pa.float64()) for one, other in near.values()]
             found = [pa.array(values, pa.string()) for values in prints.values()]
             names = [*(batch.schema.names[i] for i in others), *prints, *near]

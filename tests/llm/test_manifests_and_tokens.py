@@ -170,6 +170,16 @@ def test_winnowing_keeps_the_rightmost_smallest_hash_of_every_window():
         assert hashes.tolist() == [every[i] for i in sorted(kept)]
 
 
+def test_a_text_that_comes_again_soon_is_fingerprinted_once(monkeypatch):
+    seen, winnow = [], fingerprints.winnow
+    monkeypatch.setattr(fingerprints, "winnow", lambda text, *sizes: seen.append(text) or winnow(text, *sizes))
+    find = fingerprints.fingerprinter()
+    texts = [f"text {i} of a row, which the row before has as its next one" for i in range(500)]
+    rows = [(find(one), find(after)) for one, after in zip(texts, texts[1:], strict=False)]
+    assert seen == texts
+    assert rows == [tuple(fingerprints.written(*winnow(t)) for t in pair) for pair in zip(texts, texts[1:], strict=False)]
+
+
 def test_texts_that_share_enough_characters_share_a_hash():
     rnd = random.Random(2)
     prose = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
