@@ -73,7 +73,7 @@ def packed(keyed: DataFrame) -> DataFrame:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            texts = [text.as_py() for text in batch.column(1).cast(pa.binary())]
+            texts = (text.as_buffer() for text in batch.column(1).cast(pa.binary()))
             texts = pa.array([None if text is None else pack(text) for text in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], ["doc_id", "packed", "key"])
 
@@ -82,8 +82,8 @@ def packed(keyed: DataFrame) -> DataFrame:
 
 def unpacked(column: pa.Array) -> pa.Array:
     unpack = zstandard.ZstdDecompressor().decompress
-    texts = [text.as_py() for text in column]
-    return pa.array([None if text is None else unpack(text).decode() for text in texts], pa.string())
+    texts = (text.as_buffer() for text in column)
+    return pa.array([None if text is None else unpack(text) for text in texts], pa.binary()).cast(pa.string())
 
 
 def repeated(rows: DataFrame, *key: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -34,6 +35,7 @@ from martflow.llm import (
     substring_dedup,
     warc,
 )
+from martflow.llm.texts import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -131,6 +133,17 @@ def test_chunks_of_long_texts_stay_small():
     assert len(parts) == 5
 
 
+def test_hashing_many_texts_takes_little_memory():
+    column = pa.array(["some words of a text " * 100] * 4000)
+    tracemalloc.start()
+    try:
+        hashes = {int(words.hashes()[0]) for words in words_of(column)}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(hashes) == 1 and peak < 40e6
+
+
 def test_components_hold_when_edges_change_between_evaluations(spark):
     def star(batches):
         for _ in batches:
