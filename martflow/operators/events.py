@@ -181,9 +181,9 @@ def view_transitions(events: DataFrame, gap_minutes: float = 30, chunk_minutes:
     base = chunked_events(events, gap_minutes, chunk_minutes)
     chunks = base.groupBy("customer_id", "_chunk").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     sessions = numbered_sessions(chunks, gap_minutes).select("customer_id", "_chunk", "_session")
+    viewed = base.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
     views = (
-        base.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
-        .join(sessions, ["customer_id", "_chunk"])
+        viewed.join(sessions, ["customer_id", "_chunk"])
         .select("customer_id", "event_id", "_t", "_session", "product_id", F.col("_chunk").alias("_part"))
     )
     views = with_previous(
@@ -196,4 +196,4 @@ def view_transitions(events: DataFrame, gap_minutes: float = 30, chunk_minutes:
         )
         .groupBy(F.col("_prev.product_id").alias("src"), F.col("product_id").alias("dst"))
         .agg(F.count(F.lit(1)).alias("weight"))
-    ), views.select("product_id").distinct()
+    ), viewed.select("product_id").distinct()

@@ -22,6 +22,8 @@ def pagerank(
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst, weight)`` -> ``(id, rank)``, ranks summing to 1."""
+    # Written first: both are used several times, and may be costly to work out.
+    nodes, edges = nodes.checkpoint(), edges.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
@@ -31,7 +33,7 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p"))
         .checkpoint()
     )
-    ranks = nodes.select(F.col("id"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select(F.col("id"), F.lit(1.0 / n).alias("rank"))
     cached: list[DataFrame] = []
     for step in range(1, max_iter + 1):
         spread = (

@@ -222,3 +222,12 @@ def test_propensity_scores_are_probabilities_for_later_carts(spark, sf001):
     got = models.purchase_propensity(shop.raw(spark, sf001, "events")).toPandas()
     assert got["event_id"].is_unique
     assert got["score"].between(0, 1).all()
+
+
+def test_ranking_works_out_its_graph_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    steps = spark.sparkContext.parallelize([(1, 2, 3), (2, 3, 1), (3, 1, 2), (1, 3, 1)], 2)
+    edges = spark.createDataFrame(steps.map(lambda step: read.add(1) or step), "src long, dst long, weight long")
+    ranks = graph.pagerank(spark.range(1, 5), edges, max_iter=5).collect()
+    assert len(ranks) == 4 and abs(sum(row["rank"] for row in ranks) - 1) < 1e-9
+    assert read.value == 4
