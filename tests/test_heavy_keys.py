@@ -31,3 +31,8 @@ def test_profile_neither_sorts_nor_multiplies_rows(spark):
     ]
     assert [row["rows"] for row in profiling.column_profile(table.limit(0), "t").collect()] == [0, 0, 0]
     assert "Expand" not in plan_of(profile) and "Sort " not in plan_of(profile)
+
+
+def test_customers_orders_stay_in_many_small_tasks(spark):
+    orders = spark.range(1000).select(F.col("id").alias("customer_id"), F.col("id").alias("order_id"))
+    assert marts.spread_orders(orders).rdd.getNumPartitions() >= 192
