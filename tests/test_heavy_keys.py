@@ -36,3 +36,18 @@ def test_profile_neither_sorts_nor_multiplies_rows(spark):
 def test_customers_orders_stay_in_many_small_tasks(spark):
     orders = spark.range(1000).select(F.col("id").alias("customer_id"), F.col("id").alias("order_id"))
     assert marts.spread_orders(orders).rdd.getNumPartitions() >= 192
+
+
+def test_marts_count_ids_only_after_dealing_them_out(spark):
+    rows = [(1, 1, 2, "1.10"), (1, 1, 2, "1.10"), (1, 2, None, None), (None, 2, 1, "0.30"), (3, None, 1, "2.00")]
+    orders = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, quantity int, amount string").select(
+        "*",
+        F.col("amount").cast("decimal(18,2)").alias("total_amount"),
+        F.lit(5).alias("product_id"),
+        F.lit("pen").alias("product_name"),
+        F.lit(None).cast("string").alias("category"),
+    )
+    products = marts.product_performance(orders)
+    assert [(*row[:5], str(row[5]), row[6]) for row in products.collect()] == [(5, "pen", None, 2, 6, "4.50", 2)]
+    below_first_exchange = plan_of(products).rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in below_first_exchange
