@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from martflow.functions.parsing import parse_timestamp_text
 from martflow.operators import marts, profiling
 from martflow.streaming import jobs
 
@@ -61,3 +62,10 @@ def test_streamed_events_of_a_busy_day_are_written_by_several_tasks(spark, tmp_p
     jobs.hourly_counts_batch(f"{tmp_path}/store", f"{tmp_path}/counts")(events, 0)
     assert len(spark.read.parquet(f"{tmp_path}/store").inputFiles()) > 1
     assert [row["events"] for row in spark.read.parquet(f"{tmp_path}/counts").collect()] == [1000]
+
+
+def test_event_times_are_read_without_rewriting_their_text(spark):
+    times = spark.createDataFrame([("2024-03-01T10:20:30",), ("2024-03-01 10:20:30",), ("2024-02-30T10:20:30",)], "t string")
+    parsed = times.select(parse_timestamp_text("t").cast("string").alias("t"))
+    assert [row["t"] for row in parsed.collect()] == ["2024-03-01 10:20:30"] * 2 + [None]
+    assert "regexp_replace" not in plan_of(parsed)
